@@ -64,7 +64,7 @@ def monthly_breach_trend(clean: DataFrame, window: int = 3) -> DataFrame:
     """
     src = finished(clean).filter(F.col("opened_at").isNotNull())
     opened = parse_ticket_time("opened_at")
-    month = F.format_string("%04d-%02d", F.year(opened), F.month(opened))
+    month = F.when(opened.isNotNull(), F.format_string("%04d-%02d", F.year(opened), F.month(opened)))
     monthly = src.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("total"), breach_count().alias("breached")
     )

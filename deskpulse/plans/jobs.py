@@ -1,0 +1,56 @@
+"""Registry of every job by name: name -> callable(spark, source_dir) -> DataFrame."""
+
+from __future__ import annotations
+
+from deskpulse.plans import core
+
+JOBS = {
+    name: getattr(core, name)
+    for name in (
+        "row_count",
+        "key_uniqueness",
+        "blank_audit",
+        "priority_frequencies",
+        "state_frequencies",
+        "category_frequencies",
+        "sla_flag_frequencies",
+        "resolved_missing_date",
+        "date_format_profile",
+        "column_profile",
+        "load_incident_export",
+        "drop_blank_keys",
+        "dedup_keep_first",
+        "standardize_opened_at",
+        "standardize_resolved_at",
+        "normalize_priority",
+        "normalize_state",
+        "normalize_category",
+        "normalize_assignment_group",
+        "normalize_sla_flag",
+        "trim_text_fields",
+        "parse_resolution_hours",
+        "parse_reopen_count",
+        "sla_target_hours",
+        "recalc_resolution_hours",
+        "recalc_breach_flag",
+        "clean_incidents",
+        "verify_clean",
+        "breach_by_priority",
+        "breach_by_team",
+        "monthly_breach_trend",
+        "top_breaching_assignees",
+        "breach_heatmap",
+        "breach_by_reopen_tier",
+        "breach_by_location",
+        "breach_by_category",
+        "weekly_breach_trend",
+        "breach_cube_team_priority",
+        "breach_by_weekday_hour",
+        "source_flag_disagreement",
+        "resolution_hours_drift",
+        "open_backlog_by_team",
+        "daily_opened_resolved",
+        "agent_workload_share",
+        "resolution_hours_percentiles",
+    )
+}
