@@ -1,0 +1,21 @@
+"""Joining with small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension table may have and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows.
+
+    The size is checked by counting at most `max_rows + 1` rows, so the check
+    itself stays cheap.  A larger table is returned unmarked and joins as a
+    shuffle join (with adaptive skew handling) instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -197,3 +197,64 @@ open_backlog_by_team = _report(reports.open_backlog_by_team)
 daily_opened_resolved = _report(reports.daily_opened_resolved)
 agent_workload_share = _report(reports.agent_workload_share)
 resolution_hours_percentiles = _report(reports.resolution_hours_percentiles)
+
+
+# --- enrichment, quality and approximate reports -------------------------------------
+
+def _dims(spark, source_dir):
+    return read_table(spark, source_dir, "agent_roster"), read_table(spark, source_dir, "support_group")
+
+
+def breach_by_roster_team(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    return enrichment.breach_by_roster_team(build_clean(spark, source_dir), *_dims(spark, source_dir))
+
+
+def team_mismatch_report(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    return enrichment.team_mismatch_report(build_clean(spark, source_dir), *_dims(spark, source_dir))
+
+
+def breach_by_region(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    return enrichment.breach_by_region(build_clean(spark, source_dir), read_table(spark, source_dir, "support_group"))
+
+
+def normalize_labels_by_table(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    return enrichment.normalize_labels_by_table(
+        first_copies(spark, source_dir),
+        read_table(spark, source_dir, "label_alias"),
+        read_table(spark, source_dir, "sla_policy"),
+    )
+
+
+def quarantine_rejects(spark, source_dir):
+    """Write the quarantine table and the accepted rows as the clean table; return the quarantine."""
+    from deskpulse.operators import quality
+
+    ws = Workspace(spark, source_dir)
+    build_clean(spark, source_dir, rebuild=True)
+    return ws.save(quality.quarantine_rejects(export_table(spark, source_dir)), "incidents_quarantine")
+
+
+def approx_distinct_tickets_by_month(spark, source_dir):
+    from deskpulse.operators import approx
+
+    return approx.approx_distinct_tickets_by_month(read_table(spark, source_dir, "incident_audit"))
+
+
+def approx_resolution_quantiles(spark, source_dir):
+    from deskpulse.operators import approx
+
+    return approx.approx_resolution_quantiles(build_clean(spark, source_dir))
+
+
+def approx_top_assignees(spark, source_dir):
+    from deskpulse.operators import approx
+
+    return approx.approx_top_assignees(build_clean(spark, source_dir))

@@ -52,5 +52,13 @@ JOBS = {
         "daily_opened_resolved",
         "agent_workload_share",
         "resolution_hours_percentiles",
+        "breach_by_roster_team",
+        "team_mismatch_report",
+        "breach_by_region",
+        "normalize_labels_by_table",
+        "quarantine_rejects",
+        "approx_distinct_tickets_by_month",
+        "approx_resolution_quantiles",
+        "approx_top_assignees",
     )
 }
