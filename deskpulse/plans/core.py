@@ -258,3 +258,43 @@ def approx_top_assignees(spark, source_dir):
     from deskpulse.operators import approx
 
     return approx.approx_top_assignees(build_clean(spark, source_dir))
+
+
+# --- audit trail ----------------------------------------------------------------------
+
+def audit_events(spark, source_dir):
+    """Audit events, one copy per audit_id."""
+    from deskpulse.operators import audit
+
+    return audit.dedup_events(read_table(spark, source_dir, "incident_audit"))
+
+
+def _audit(name, with_clean=False):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        from deskpulse.operators import audit
+
+        fn = getattr(audit, name)
+        if with_clean:
+            return fn(audit_events(spark, source_dir), build_clean(spark, source_dir))
+        return fn(audit_events(spark, source_dir))
+
+    run.__name__ = name
+    return run
+
+
+def audit_dedup(spark, source_dir):
+    from deskpulse.operators import audit
+
+    return audit.audit_dedup(read_table(spark, source_dir, "incident_audit"))
+
+
+state_durations = _audit("state_durations")
+paused_resolution_hours = _audit("paused_resolution_hours")
+first_response_minutes = _audit("first_response_minutes")
+reopen_reconcile = _audit("reopen_reconcile", with_clean=True)
+reassignment_distribution = _audit("reassignment_distribution")
+group_pingpong_tickets = _audit("group_pingpong_tickets")
+late_event_report = _audit("late_event_report")
+backlog_snapshot_daily = _audit("backlog_snapshot_daily")
+audit_export_state_check = _audit("audit_export_state_check", with_clean=True)
+agent_activity_sessions_batch = _audit("agent_activity_sessions")

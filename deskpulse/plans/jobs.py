@@ -60,5 +60,15 @@ JOBS = {
         "approx_distinct_tickets_by_month",
         "approx_resolution_quantiles",
         "approx_top_assignees",
+        "audit_dedup",
+        "state_durations",
+        "paused_resolution_hours",
+        "first_response_minutes",
+        "reopen_reconcile",
+        "reassignment_distribution",
+        "group_pingpong_tickets",
+        "late_event_report",
+        "backlog_snapshot_daily",
+        "audit_export_state_check",
     )
 }
