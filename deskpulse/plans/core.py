@@ -298,3 +298,53 @@ late_event_report = _audit("late_event_report")
 backlog_snapshot_daily = _audit("backlog_snapshot_daily")
 audit_export_state_check = _audit("audit_export_state_check", with_clean=True)
 agent_activity_sessions_batch = _audit("agent_activity_sessions")
+
+
+# --- deltas and clusters --------------------------------------------------------------
+
+MERGED_TABLE = "incidents_merged"
+HISTORY_TABLE = "incidents_history"
+APPLIED_TABLE = "delta_batches_applied"
+
+
+def merge_incident_deltas(spark, source_dir):
+    """Upsert every delta batch, store the merged clean table and the last batch applied."""
+    from deskpulse.operators import deltas
+
+    ws = Workspace(spark, source_dir)
+    delta = read_table(spark, source_dir, "incident_delta")
+    merged = ws.save(deltas.merge_incident_deltas(export_table(spark, source_dir), delta), MERGED_TABLE)
+    ws.save(delta.agg(F.max("batch_no").alias("last_batch")), APPLIED_TABLE)
+    return merged
+
+
+def ticket_version_history(spark, source_dir):
+    from deskpulse.operators import deltas
+
+    ws = Workspace(spark, source_dir)
+    hist = deltas.ticket_version_history(export_table(spark, source_dir), read_table(spark, source_dir, "incident_delta"))
+    return ws.save(hist, HISTORY_TABLE)
+
+
+def delta_batch_audit(spark, source_dir):
+    from deskpulse.operators import deltas
+
+    return deltas.delta_batch_audit(read_table(spark, source_dir, "incident_delta"), export_table(spark, source_dir))
+
+
+def duplicate_ticket_clusters(spark, source_dir):
+    from deskpulse.operators import clusters
+
+    return clusters.duplicate_ticket_clusters(export_table(spark, source_dir))
+
+
+def sla_report_run(spark, source_dir):
+    from deskpulse.plans import pipeline
+
+    return pipeline.sla_report_run(spark, source_dir)
+
+
+def export_report_csv(spark, source_dir):
+    from deskpulse.plans import pipeline
+
+    return pipeline.export_report_csv(spark, source_dir)

@@ -70,5 +70,11 @@ JOBS = {
         "late_event_report",
         "backlog_snapshot_daily",
         "audit_export_state_check",
+        "merge_incident_deltas",
+        "ticket_version_history",
+        "delta_batch_audit",
+        "duplicate_ticket_clusters",
+        "sla_report_run",
+        "export_report_csv",
     )
 }

@@ -91,7 +91,7 @@ def _uses(sql: str) -> list[str]:
 
 
 # Shared relation name -> file that defines it.
-_RELATIONS = {"clean": "clean_incidents", "firsts": "firsts", "events": "events"}
+_RELATIONS = {"clean": "clean_incidents", "firsts": "firsts", "events": "events", "versions": "versions"}
 
 
 def _ctes(name: str, seen: dict[str, str]) -> None:
@@ -117,5 +117,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of queries that have reference SQL."""
-    skip = {"firsts", "events"}
+    skip = set(_RELATIONS.values()) - {"clean_incidents"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in skip)
