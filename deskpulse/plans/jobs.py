@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from deskpulse.plans import core
+from deskpulse.plans import core, streams
 
 JOBS = {
     name: getattr(core, name)
@@ -78,3 +78,17 @@ JOBS = {
         "export_report_csv",
     )
 }
+JOBS.update(
+    {
+        name: getattr(streams, name)
+        for name in (
+            "ingest_audit_stream",
+            "stream_current_state",
+            "stream_hourly_state_changes",
+            "stream_team_backlog",
+            "stream_breach_alerts",
+            "agent_activity_sessions",
+            "stream_incident_deltas",
+        )
+    }
+)
