@@ -348,3 +348,17 @@ def export_report_csv(spark, source_dir):
     from deskpulse.plans import pipeline
 
     return pipeline.export_report_csv(spark, source_dir)
+
+
+# --- models ---------------------------------------------------------------------------
+
+def breach_risk_model(spark, source_dir):
+    from deskpulse.operators import models
+
+    return models.breach_risk_model(build_clean(spark, source_dir))
+
+
+def resolution_hours_forecast(spark, source_dir):
+    from deskpulse.operators import models
+
+    return models.resolution_hours_forecast(build_clean(spark, source_dir))

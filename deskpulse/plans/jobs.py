@@ -76,6 +76,8 @@ JOBS = {
         "duplicate_ticket_clusters",
         "sla_report_run",
         "export_report_csv",
+        "breach_risk_model",
+        "resolution_hours_forecast",
     )
 }
 JOBS.update(
