@@ -32,10 +32,16 @@ def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None =
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report written by `export_report_csv` as text columns, keeping spaces."""
+    """Read a report written by `export_report_csv` as text columns, keeping spaces.
+
+    An unquoted empty field is NULL and a quoted empty field is empty text;
+    no spelled-out value is taken for NULL.
+    """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
