@@ -362,3 +362,13 @@ def resolution_hours_forecast(spark, source_dir):
     from deskpulse.operators import models
 
     return models.resolution_hours_forecast(build_clean(spark, source_dir))
+
+
+def quarantine_reason_counts(spark, source_dir):
+    """Rows per reject reason, read from the stored quarantine table (built if missing)."""
+    from deskpulse.operators import quality
+
+    ws = Workspace(spark, source_dir)
+    if not ws.exists("incidents_quarantine"):
+        quarantine_rejects(spark, source_dir)
+    return quality.reason_counts(ws.table("incidents_quarantine"))

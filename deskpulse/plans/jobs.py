@@ -57,6 +57,7 @@ JOBS = {
         "breach_by_region",
         "normalize_labels_by_table",
         "quarantine_rejects",
+        "quarantine_reason_counts",
         "approx_distinct_tickets_by_month",
         "approx_resolution_quantiles",
         "approx_top_assignees",

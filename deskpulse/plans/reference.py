@@ -91,7 +91,15 @@ def _uses(sql: str) -> list[str]:
 
 
 # Shared relation name -> file that defines it.
-_RELATIONS = {"clean": "clean_incidents", "firsts": "firsts", "events": "events", "versions": "versions"}
+_RELATIONS = {
+    "clean": "clean_incidents",
+    "firsts": "firsts",
+    "events": "events",
+    "versions": "versions",
+    "quarantine": "quarantine_rejects",
+}
+# Files that define shared relations only and are not queries themselves.
+_HELPERS = {"firsts", "events", "versions"}
 
 
 def _ctes(name: str, seen: dict[str, str]) -> None:
@@ -117,5 +125,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of queries that have reference SQL."""
-    skip = set(_RELATIONS.values()) - {"clean_incidents"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in skip)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _HELPERS)

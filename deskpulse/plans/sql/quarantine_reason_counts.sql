@@ -1,0 +1,2 @@
+-- uses: quarantine
+SELECT reason, CAST(count(*) AS BIGINT) AS rows FROM quarantine GROUP BY reason ORDER BY reason
