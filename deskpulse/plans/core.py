@@ -25,15 +25,17 @@ def export_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_clean(spark: SparkSession, source_dir: str, config: CleaningConfig = DEFAULT_CONFIG,
-                rebuild: bool = False) -> DataFrame:
+                rebuild: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """Store the clean table for this input folder once and return it.
 
     Every report reads this stored table, so cleaning runs once per run and
-    input, as one shuffle of the first copies.
+    input, as one shuffle of the first copies.  `raw` replaces the export as
+    input, e.g. the staged table of a full run.
     """
     ws = Workspace(spark, source_dir)
     if rebuild or not ws.exists(CLEAN_TABLE):
-        ws.save(cleaning.clean_incidents(export_table(spark, source_dir), config), CLEAN_TABLE)
+        source = raw if raw is not None else export_table(spark, source_dir)
+        ws.save(cleaning.clean_incidents(source, config), CLEAN_TABLE)
     return ws.table(CLEAN_TABLE)
 
 

@@ -44,7 +44,7 @@ def run_pipeline(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """
     staged = core.load_incident_export(spark, source_dir)
     results: dict[str, DataFrame] = {name: fn(staged) for name, fn in AUDITS}
-    clean = core.build_clean(spark, source_dir, rebuild=True)
+    clean = core.build_clean(spark, source_dir, rebuild=True, raw=staged)
     results["clean_incidents"] = clean
     results["verify_clean"] = profiling.verify_clean(clean)
     for name, fn in REPORTS:

@@ -21,7 +21,7 @@ BUCKET = "_bucket"
 class KeyedTable:
     """A Parquet table with one row per key, bucketed by a hash of the key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.path = path
         self.key = list(key)
@@ -63,7 +63,8 @@ class KeyedTable:
         # Cut the lineage to the table's own files before overwriting them.
         merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            self._clustered(merged)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
@@ -71,4 +72,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table."""
-        rows.withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        tagged = rows.withColumn(BUCKET, self.bucket_of())
+        self._clustered(tagged).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+
+    @staticmethod
+    def _clustered(df: DataFrame) -> DataFrame:
+        """Group rows of a bucket into few write tasks; adaptive execution splits a large bucket
+        over several tasks and merges small ones, so each bucket gets few, well-sized files."""
+        return df.hint("rebalance", BUCKET)
