@@ -95,7 +95,13 @@ def parse_ticket_time(c: Column | str) -> Column:
         * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
     ).otherwise(F.lit(0))
     shifted = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(matched, shifted).otherwise(F.lit(None).cast("timestamp_ntz"))
+    # Most cleaned dates are exactly 'YYYY-MM-DD HH:MM:SS': one cheap test and a cast.
+    exact = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    return (
+        F.when(exact, c.try_cast("timestamp_ntz"))
+        .when(matched, shifted)
+        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    )
 
 
 def elapsed_ms(start: Column, end: Column) -> Column:

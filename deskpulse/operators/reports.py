@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from deskpulse.config import UNKNOWN
 from deskpulse.functions import breach_count, exact_mean_1dp, is_finished, parse_ticket_time, pct_1dp, pct_2dp
+from deskpulse.operators.joins import small_side
 
 
 def finished(clean: DataFrame) -> DataFrame:
@@ -281,26 +282,52 @@ def agent_workload_share(clean: DataFrame) -> DataFrame:
     )
 
 
-def resolution_hours_percentiles(clean: DataFrame, percents=(50, 90, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of recomputed hours per priority.
+def value_bucket(v: Column) -> Column:
+    """Log-scale bucket of a double, non-decreasing in v: 64 buckets per doubling.
 
-    pK is the value at rank ceil(K * n / 100) in ascending order.  Values are
-    first counted per (priority, value), so the ordered window runs over
-    distinct values, not rows; a value repeated in a third of the tickets is
-    one row.
+    The whole double range maps to about 130,000 buckets, so a table of
+    bucket counts stays small whatever the values are.
     """
-    src = finished(clean).filter(F.col("calc_resolution_hrs").isNotNull())
-    counts = src.groupBy("priority", F.col("calc_resolution_hrs").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("priority").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("priority")
-    cum = counts.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(whole))
-    cols = []
-    for k in percents:
-        target = F.ceil(F.col("n") * F.lit(k) / F.lit(100))
-        # the first distinct value whose running count reaches the target rank
-        cols.append(F.min(F.when(F.col("cum") >= target, F.col("v"))).alias(f"p{k}"))
-    return (
-        cum.groupBy("priority")
-        .agg(F.first("n").cast("long").alias("n"), *cols)
-        .orderBy("priority")
+    return (F.signum(v) * F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(64.0))).cast("long")
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, percents=(50, 90, 99)) -> DataFrame:
+    """Nearest-rank percentiles per group, exactly, without ordering a whole group in one task.
+
+    pK is the value at rank ceil(K * n / 100).  Pass one counts rows per log
+    bucket of the value and finds, per group and K, the bucket holding that
+    rank and the rank within it.  Pass two orders only the distinct values of
+    those few buckets.  Both ordered windows run over aggregated rows: at
+    most ~130,000 buckets per group, then the distinct values of one bucket.
+    """
+    counts = df.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_b", value_bucket(F.col("_v")))
+    per_bucket = counts.groupBy(group, "_b").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(upto)).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy(group))
     )
+    wanted = per_bucket.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in percents])))
+    rank = F.ceil(F.col("_n") * F.col("_k") / F.lit(100)).cast("long")
+    targets = wanted.withColumn("_r", rank).filter(
+        (F.col("_end") - F.col("_bc") < F.col("_r")) & (F.col("_r") <= F.col("_end"))
+    ).select(group, "_b", "_k", (F.col("_r") - (F.col("_end") - F.col("_bc"))).alias("_offset"), "_n")
+    # One target row per group and percentile.
+    chosen = counts.join(small_side(targets), [group, "_b"])
+    within = Window.partitionBy(group, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        chosen.withColumn("_cum", F.sum("_c").over(within))
+        .filter(F.col("_cum") >= F.col("_offset"))
+        .groupBy(group, "_k", "_n")
+        .agg(F.min("_v").alias("_p"))
+    )
+    return picked.groupBy(group).agg(
+        F.first("_n").cast("long").alias("n"),
+        *[F.max(F.when(F.col("_k") == k, F.col("_p"))).alias(f"p{k}") for k in percents],
+    )
+
+
+def resolution_hours_percentiles(clean: DataFrame, percents=(50, 90, 99)) -> DataFrame:
+    """Exact nearest-rank percentiles of recomputed hours of finished tickets per priority."""
+    src = finished(clean).filter(F.col("calc_resolution_hrs").isNotNull())
+    return exact_percentiles(src, "priority", "calc_resolution_hrs", percents).orderBy("priority")

@@ -27,7 +27,7 @@ def ingest_audit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir)
     table, ck = _paths(ws, "audit_events")
     audit_stream_ops.ingest_audit_stream(_audit_source(spark, source_dir), table, ck)
-    return spark.read.parquet(table)
+    return audit_stream_ops.read_ingested(spark, table)
 
 
 def stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions import utc_hour_start
 from deskpulse.operators import audit as audit_ops
 from deskpulse.operators.joins import small_side
-from deskpulse.streaming.tables import KeyedTable
+from deskpulse.streaming.tables import BUCKET, KeyedTable
 
 FINISHED = ("Resolved", "Closed")
 
@@ -36,30 +36,44 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str) -> None:
+def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str, buckets: int = 16) -> None:
     """Append each audit_id once to the event table at `table_path`, from its earliest-received copy.
 
-    Within a micro-batch the earliest copy per audit_id is kept; ids already
-    in the table are skipped, so replaying a batch appends nothing twice.
-    The table's id column is the only one read for that check.
+    The table is partitioned by a hash bucket of audit_id.  Within a
+    micro-batch the earliest copy per audit_id is kept; ids already stored
+    are skipped by reading only the id column of the buckets the batch
+    touches, so replaying a batch appends nothing twice and a batch never
+    scans the whole table.
     """
     spark = events.sparkSession
+    bucket = F.pmod(F.xxhash64("audit_id"), F.lit(buckets)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = audit_ops.dedup_events(batch)
-        try:
-            seen = spark.read.parquet(table_path).select("audit_id")
-            ids = small_side(first.select("audit_id"))
-            seen = seen.join(ids, "audit_id", "left_semi")
+        first = audit_ops.dedup_events(batch).withColumn(BUCKET, bucket)
+        if _exists(spark, table_path):
+            # At most `buckets` values.
+            touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
+            seen = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched)).select("audit_id")
+            seen = seen.join(small_side(first.select("audit_id")), "audit_id", "left_semi")
             first = first.join(seen, "audit_id", "left_anti")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-        first.write.mode("append").parquet(table_path)
+        first.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
 
     _run(events.writeStream.foreachBatch(apply), checkpoint)
 
 
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The ingested event table without its bucket column."""
+    return spark.read.parquet(table_path).drop(BUCKET)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
 def _upsert_writer(stream: DataFrame, table: KeyedTable):
     return stream.writeStream.outputMode("update").foreachBatch(lambda df, _id: table.upsert(df))
 
