@@ -10,6 +10,7 @@ rounding and date rules in one place:
   {{pct1:b,n}}   100 * b / n rounded to 1 decimal, halves away from zero
   {{pct2:b,n}}   the same to 2 decimals
   {{mean1:x}}    aggregate: exact mean of x rounded to 1 decimal, halves away from zero
+  {{rows:q}}     the number of rows query q returns
 """
 
 from __future__ import annotations
@@ -75,6 +76,8 @@ def _expand(sql: str) -> str:
             return _pct(args[0], args[1], 100)
         if name == "mean1":
             return _mean1(args[0])
+        if name == "rows":
+            return f"(SELECT count(*) FROM (\n{reference_sql(args[0])}\n))"
         raise ValueError(f"unknown macro {name}")
 
     return _MACRO.sub(one, sql)

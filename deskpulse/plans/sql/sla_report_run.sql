@@ -1,0 +1,32 @@
+-- One row per result of a full run, with its row count.
+SELECT 'row_count' AS output, CAST({{rows:row_count}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'key_uniqueness' AS output, CAST({{rows:key_uniqueness}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'blank_audit' AS output, CAST({{rows:blank_audit}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'priority_frequencies' AS output, CAST({{rows:priority_frequencies}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'state_frequencies' AS output, CAST({{rows:state_frequencies}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'category_frequencies' AS output, CAST({{rows:category_frequencies}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'resolved_missing_date' AS output, CAST({{rows:resolved_missing_date}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'date_format_profile' AS output, CAST({{rows:date_format_profile}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'sla_flag_frequencies' AS output, CAST({{rows:sla_flag_frequencies}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'verify_clean' AS output, CAST({{rows:verify_clean}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'breach_by_priority' AS output, CAST({{rows:breach_by_priority}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'breach_by_team' AS output, CAST({{rows:breach_by_team}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'monthly_breach_trend' AS output, CAST({{rows:monthly_breach_trend}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'top_breaching_assignees' AS output, CAST({{rows:top_breaching_assignees}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'breach_heatmap' AS output, CAST({{rows:breach_heatmap}} AS BIGINT) AS row_count
+UNION ALL
+SELECT 'breach_by_reopen_tier' AS output, CAST({{rows:breach_by_reopen_tier}} AS BIGINT) AS row_count
