@@ -133,3 +133,21 @@ def delta_batch_audit(delta: DataFrame, export: DataFrame) -> DataFrame:
         )
         .orderBy("batch_no")
     )
+
+
+def batch_checks(delta: DataFrame) -> DataFrame:
+    """Checks of one delivery of delta rows that need no other data, per batch_no:
+    rows, keys, re-delivered rows, rows without a readable source time, and `flagged`
+    when any row is re-delivered or lacks a key or a readable time."""
+    key_ok = ~blank("sys_id")
+    content = F.struct(*[F.col(c) for c in RAW_TEXT_COLUMNS], F.col("sys_updated_on"))
+    out = delta.groupBy("batch_no").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_distinct(F.when(key_ok, F.col("sys_id"))).cast("long").alias("keys"),
+        (F.count(F.lit(1)) - F.count_distinct(content)).cast("long").alias("redelivered"),
+        F.count_if(~key_ok).cast("long").alias("blank_keys"),
+        F.count_if(source_time(F.col("sys_updated_on")).isNull()).cast("long").alias("unreadable_times"),
+    )
+    return out.withColumn(
+        "flagged", (F.col("redelivered") > 0) | (F.col("blank_keys") > 0) | (F.col("unreadable_times") > 0)
+    )

@@ -315,6 +315,8 @@ def merge_incident_deltas(spark, source_dir):
 
     ws = Workspace(spark, source_dir)
     delta = read_table(spark, source_dir, "incident_delta")
+    # Flag suspect batches before they are merged.
+    ws.save(deltas.batch_checks(delta), "delta_batch_checks")
     merged = ws.save(deltas.merge_incident_deltas(export_table(spark, source_dir), delta), MERGED_TABLE)
     ws.save(delta.agg(F.max("batch_no").alias("last_batch")), APPLIED_TABLE)
     return merged

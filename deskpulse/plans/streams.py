@@ -84,5 +84,5 @@ def stream_incident_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
         delta_stream_ops.seed_from_export(core.export_table(spark, source_dir), table)
     schema = read_table(spark, source_dir, "incident_delta").schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", "incident_delta.parquet").parquet(source_dir)
-    delta_stream_ops.stream_incident_deltas(stream, table, ck)
+    delta_stream_ops.stream_incident_deltas(stream, table, ck, batch_log=ws.path("streams/incidents_clean/batch_log"))
     return delta_stream_ops.read_clean(table)

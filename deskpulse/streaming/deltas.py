@@ -47,9 +47,20 @@ def merge_batch(batch: DataFrame, table: KeyedTable, config: CleaningConfig = DE
 
 
 def stream_incident_deltas(deltas: DataFrame, table: KeyedTable, checkpoint: str,
-                           config: CleaningConfig = DEFAULT_CONFIG) -> None:
-    """Apply the delta stream to the table; resumes after the last committed micro-batch."""
-    writer = deltas.writeStream.foreachBatch(lambda df, _id: merge_batch(df, table, config))
+                           config: CleaningConfig = DEFAULT_CONFIG, batch_log: str | None = None) -> None:
+    """Apply the delta stream to the table; resumes after the last committed micro-batch.
+
+    With `batch_log`, each micro-batch's checks (see operators.deltas.batch_checks)
+    are appended there, tagged with the micro-batch id, before its rows are merged.
+    """
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        if batch_log:
+            checks = delta_ops.batch_checks(df).withColumn("micro_batch", F.lit(batch_id).cast("long"))
+            checks.write.mode("append").parquet(batch_log)
+        merge_batch(df, table, config)
+
+    writer = deltas.writeStream.foreachBatch(apply)
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
