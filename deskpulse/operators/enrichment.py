@@ -108,3 +108,33 @@ def normalize_labels_by_table(firsts: DataFrame, aliases: DataFrame, policy: Dat
         "sla_target_hrs", F.coalesce(F.col("_t"), F.lit(DEFAULT_TARGET_HOURS)).cast("long")
     )
     return out.select("sys_id", "priority", "state", "category", "assignment_group", "sla_breached", "sla_target_hrs")
+
+
+def breach_by_policy_target(clean: DataFrame, policy: DataFrame) -> DataFrame:
+    """Breach rate per priority with targets read from the policy table instead of fixed rules.
+
+    Tickets whose dates both parse are judged against the policy target
+    (default 24 hours when the priority has no policy row); tickets without
+    both dates keep their recomputed flag.  Shows what a policy change would
+    do before it ships: `breached_now` is the current count for comparison.
+    """
+    from deskpulse.functions import elapsed_ms, parse_ticket_time
+
+    targets = small_side(
+        policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
+    )
+    src = finished(clean).join(targets, F.col("priority") == F.col("_p"), "left")
+    target = F.coalesce(F.col("_t"), F.lit(DEFAULT_TARGET_HOURS)).cast("long")
+    both = F.col("opened_at").isNotNull() & F.col("resolved_at").isNotNull()
+    ms = elapsed_ms(parse_ticket_time("opened_at"), parse_ticket_time("resolved_at"))
+    flag = F.when(both, F.when(ms > target * F.lit(3_600_000), "Yes").otherwise("No")).otherwise(
+        F.col("sla_breached_recalc")
+    )
+    out = src.groupBy("priority", target.alias("policy_target_hrs")).agg(
+        F.count(F.lit(1)).cast("long").alias("total"),
+        F.count_if(flag == "Yes").cast("long").alias("breached"),
+        breach_count().alias("breached_now"),
+    )
+    return out.withColumn("breach_rate_pct", pct_1dp(F.col("breached"), F.col("total"))).orderBy(
+        F.col("breach_rate_pct").desc(), "priority"
+    )

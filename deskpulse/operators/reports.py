@@ -331,3 +331,27 @@ def resolution_hours_percentiles(clean: DataFrame, percents=(50, 90, 99)) -> Dat
     """Exact nearest-rank percentiles of recomputed hours of finished tickets per priority."""
     src = finished(clean).filter(F.col("calc_resolution_hrs").isNotNull())
     return exact_percentiles(src, "priority", "calc_resolution_hrs", percents).orderBy("priority")
+
+
+def reopen_breach_uplift(clean: DataFrame) -> DataFrame:
+    """Per team: breach rate of reopened versus never-reopened finished tickets and the difference.
+
+    Reopened means a reopen count other than 0.  uplift_pct is the reopened
+    rate minus the never-reopened rate, in points, from the rounded rates;
+    NULL when either side has no tickets.
+    """
+    reopened = F.col("reopen_count") != 0
+    yes = F.col("sla_breached_recalc") == "Yes"
+    out = finished(clean).groupBy("assignment_group").agg(
+        F.count_if(reopened).cast("long").alias("reopened"),
+        F.count_if(reopened & yes).cast("long").alias("reopened_breached"),
+        F.count_if(~reopened).cast("long").alias("never_reopened"),
+        F.count_if(~reopened & yes).cast("long").alias("never_reopened_breached"),
+    )
+    out = out.withColumn("reopened_rate_pct", pct_1dp(F.col("reopened_breached"), F.col("reopened"))).withColumn(
+        "never_reopened_rate_pct", pct_1dp(F.col("never_reopened_breached"), F.col("never_reopened"))
+    )
+    uplift = F.round(F.col("reopened_rate_pct") - F.col("never_reopened_rate_pct"), 1)
+    return out.withColumn("uplift_pct", uplift).orderBy(
+        F.col("uplift_pct").desc_nulls_last(), F.col("assignment_group").asc()
+    )

@@ -376,3 +376,12 @@ def quarantine_reason_counts(spark, source_dir):
     if not ws.exists("incidents_quarantine"):
         quarantine_rejects(spark, source_dir)
     return quality.reason_counts(ws.table("incidents_quarantine"))
+
+
+reopen_breach_uplift = _report(reports.reopen_breach_uplift)
+
+
+def breach_by_policy_target(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    return enrichment.breach_by_policy_target(build_clean(spark, source_dir), read_table(spark, source_dir, "sla_policy"))

@@ -79,6 +79,8 @@ JOBS = {
         "export_report_csv",
         "breach_risk_model",
         "resolution_hours_forecast",
+        "reopen_breach_uplift",
+        "breach_by_policy_target",
     )
 }
 JOBS.update(
