@@ -17,6 +17,7 @@ from deskpulse.config import CLEAN_COLUMNS, DEFAULT_CONFIG, RAW_TEXT_COLUMNS, Cl
 from deskpulse.functions import blank, fold_lower, lookup_label
 from deskpulse.operators.cleaning import normalize_fields, recalc_sla
 from deskpulse.operators.joins import small_side
+from deskpulse.operators.sequences import is_last, with_position, with_previous
 
 SOURCE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -65,28 +66,30 @@ def merge_incident_deltas(export: DataFrame, delta: DataFrame, config: CleaningC
     return winners.transform(normalize_fields, config).transform(recalc_sla, config).select(*CLEAN_COLUMNS)
 
 
+def _version_bucket() -> Column:
+    """Coarse, order-preserving part of `_version`: the hour of the source time, -1 without one."""
+    hour = F.floor(F.unix_micros(F.col("_version.time").cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+    return F.when(F.col("_version.has_time"), hour).otherwise(F.lit(-1).cast("long"))
+
+
 def ticket_version_history(export: DataFrame, delta: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Type-2 history of each ticket's clean state: a row whenever the state changes.
 
-    The window runs per ticket over its versions, which are at most one per
-    export line and delta line of that ticket.
+    Previous-state lookups and version numbers use two-level windows (within
+    ticket and source hour, then across hours), and the current flag is an
+    aggregation and a join, so a key with a huge number of versions is not
+    ordered in a single task.
     """
     v = versions(export, delta).select(
         "sys_id", "_version", "batch_no",
         lookup_label(fold_lower("state"), config.state_vocab, "Unknown").alias("state"),
     )
-    w = Window.partitionBy("sys_id").orderBy("_version")
-    kept = v.withColumn("_prev", F.lag("state").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("state"))
-    )
-    ordered = Window.partitionBy("sys_id").orderBy("_version")
-    last = Window.partitionBy("sys_id")
+    v = with_previous(v, "sys_id", "_version", _version_bucket(), "state")
+    kept = v.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("state")))
+    kept = with_position(kept, "sys_id", "_version", _version_bucket(), "version")
+    kept = is_last(kept, "sys_id", "_version", "is_current")
     return kept.select(
-        "sys_id",
-        F.row_number().over(ordered).cast("long").alias("version"),
-        "state",
-        F.col("batch_no").alias("valid_from_batch"),
-        (F.col("_version") == F.max("_version").over(last)).alias("is_current"),
+        "sys_id", "version", "state", F.col("batch_no").alias("valid_from_batch"), "is_current"
     )
 
 
