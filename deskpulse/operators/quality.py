@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from deskpulse.config import DEFAULT_CONFIG, UNKNOWN, CleaningConfig
 from deskpulse.functions import (
@@ -23,13 +22,17 @@ REASONS = ("blank_key", "duplicate", "bad_opened_at", "bad_resolved_at", "unknow
 def reject_reasons(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every export row with `reason`: the first rule it breaks, or NULL when it is clean.
 
-    Blank keys are split off before the key window, so they never share one
-    partition; the other rows shuffle once on the key.
+    Blank keys are split off first.  A row is a later copy when its order
+    value is above its key's minimum, found by an aggregation (partial per
+    task) and joined back, so a key repeated in a third of all rows is never
+    ordered in one task.
     """
     key, order = config.key, config.order
     blanks = raw.filter(blank(key)).withColumn("reason", F.lit("blank_key"))
-    keyed = raw.filter(~blank(key)).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc()))
+    keyed = raw.filter(~blank(key))
+    firsts = keyed.groupBy(key).agg(F.min(order).alias("_first"))
+    keyed = keyed.join(firsts, key).withColumn("_rn", F.when(F.col(order) == F.col("_first"), 1).otherwise(2)).drop(
+        "_first"
     )
     opened = standardize_opened_text("opened_at")
     resolved = standardize_resolved_text("resolved_at", config.placeholders)
