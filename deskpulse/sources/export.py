@@ -70,3 +70,12 @@ def stage_raw(raw: DataFrame, table: str, clean_table: str | None = None) -> Dat
         spark.sql(f"DROP TABLE IF EXISTS {clean_table}")
     raw.write.mode("overwrite").format("parquet").saveAsTable(table)
     return spark.table(table)
+
+
+def materialize_clean(clean: DataFrame, path: str) -> DataFrame:
+    """Store the clean table once as Parquet at `path` (replacing it) and return the stored table.
+
+    Reports then scan the stored files instead of re-running the cleaning plan.
+    """
+    clean.write.mode("overwrite").parquet(path)
+    return clean.sparkSession.read.parquet(path)
