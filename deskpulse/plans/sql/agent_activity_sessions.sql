@@ -9,6 +9,6 @@ s AS (
               OVER (PARTITION BY changed_by ORDER BY changed_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
     FROM e
 )
-SELECT changed_by, min(changed_at) AS session_start, max(changed_at) AS session_end,
+SELECT changed_by, timezone('UTC', min(changed_at)) AS session_start, timezone('UTC', max(changed_at)) AS session_end,
        CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT sys_id) AS BIGINT) AS tickets
 FROM s GROUP BY changed_by, sid

@@ -4,5 +4,5 @@ WITH m AS (
            min(CASE WHEN new_value = 'In Progress' THEN changed_at END) AS first_work_at
     FROM events WHERE field_name = 'state' GROUP BY sys_id
 )
-SELECT sys_id, created_at, first_work_at, (epoch_us(first_work_at) - epoch_us(created_at)) / 60000000.0 AS minutes
+SELECT sys_id, timezone('UTC', created_at) AS created_at, timezone('UTC', first_work_at) AS first_work_at, (epoch_us(first_work_at) - epoch_us(created_at)) / 60000000.0 AS minutes
 FROM m WHERE first_work_at IS NOT NULL
