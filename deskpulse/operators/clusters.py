@@ -2,10 +2,12 @@
 
 Rows are linked through key values, so the graph is built on the values: a
 node per normalised sys_id and per trimmed number, an edge per distinct
-(sys_id, number) pair seen on a row.  Labels (the smallest load_seq reaching
-a node) spread along edges until nothing changes; each round is a join and a
-min-aggregation, and the labels are checkpointed every round so the plan
-never grows with the number of rounds.
+(sys_id, number) pair seen on a row.  Each node carries a label, the
+smallest node id known in its component.  Every round (a) takes the
+smallest label among a node and its neighbours and (b) jumps each label to
+its own label's label, which halves chain lengths; rounds stop when no
+label changes.  Each round is a few joins and aggregations, checkpointed
+so the plan never grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -24,44 +26,49 @@ def _nodes(rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest seed label reachable from each node.
+def component_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(node, label): the smallest node id in each node's component.
 
-    `edges` has columns (src, dst) and is treated as undirected; `seeds` has
-    (node, label).  Rounds continue until no label changes.
+    `edges` has columns (src, dst), read as undirected; `nodes` has `node`
+    and may list nodes without edges.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
-    labels = seeds.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") < F.col("_old"))
-        best = best.checkpoint()
+        hashed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        parent = hashed.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        jumped = hashed.join(parent, hashed["label"] == parent["_p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        )
+        jumped = jumped.checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
+            F.col("label") != F.col("_old")
+        )
         if changed.limit(1).count() == 0:
-            return best
-        labels = best
+            return jumped
+        labels = jumped
     raise RuntimeError("labels did not converge")
 
 
 def duplicate_ticket_clusters(export: DataFrame) -> DataFrame:
     """Rows in clusters of two or more: load_seq, cluster_id (smallest load_seq), cluster_size."""
     rows = _nodes(export.select("load_seq", "sys_id", "number")).checkpoint()
-    seeds = rows.select(F.col("a").alias("node"), F.col("load_seq").alias("label")).filter(F.col("node").isNotNull())
-    seeds = seeds.unionByName(
-        rows.select(F.col("b").alias("node"), F.col("load_seq").alias("label")).filter(F.col("node").isNotNull())
+    nodes = rows.select(F.col("a").alias("node")).unionByName(rows.select(F.col("b").alias("node"))).filter(
+        F.col("node").isNotNull()
     )
     edges = rows.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
         F.col("a").alias("src"), F.col("b").alias("dst")
     ).distinct()
-    labels = connected_labels(edges, seeds)
-    la = labels.select(F.col("node").alias("a"), F.col("label").alias("_la"))
-    lb = labels.select(F.col("node").alias("b"), F.col("label").alias("_lb"))
-    tagged = rows.join(la, "a", "left").join(lb, "b", "left").select(
-        "load_seq", F.coalesce("_la", "_lb").alias("cluster_id")
+    labels = component_labels(edges, nodes)
+    tagged = rows.join(labels.select(F.col("node").alias("a"), F.col("label").alias("_la")), "a", "left").join(
+        labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), "b", "left"
+    ).select("load_seq", F.coalesce("_la", "_lb").alias("_component"))
+    linked = tagged.filter(F.col("_component").isNotNull())
+    per = linked.groupBy("_component").agg(
+        F.min("load_seq").cast("long").alias("cluster_id"), F.count(F.lit(1)).cast("long").alias("cluster_size")
     )
-    linked = tagged.filter(F.col("cluster_id").isNotNull())
-    sizes = linked.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return linked.join(sizes, "cluster_id").filter(F.col("cluster_size") >= 2).select(
-        "load_seq", F.col("cluster_id").cast("long").alias("cluster_id"), "cluster_size"
+    return linked.join(per, "_component").filter(F.col("cluster_size") >= 2).select(
+        "load_seq", "cluster_id", "cluster_size"
     )

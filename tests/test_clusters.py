@@ -55,3 +55,13 @@ def test_clusters_follow_links_transitively(spark):
     got = {tuple(r) for r in duplicate_ticket_clusters(export_rows(spark, rows)).collect()}
     assert got == _brute(rows)
     assert len({c for _, c, _ in got}) == 3
+
+
+def test_long_chain_is_one_cluster(spark):
+    # A made-up chain: row i shares its key with row i-1 and its number with row i+1.
+    rows = []
+    for i in range(64):
+        rows.append(dict(sys_id=f"k{(i + 1) // 2}", number=f"N{i // 2}", load_seq=1000 - i))
+    got = {tuple(r) for r in duplicate_ticket_clusters(export_rows(spark, rows)).collect()}
+    assert got == _brute(rows)
+    assert {c for _, c, _ in got} == {1000 - 63}
