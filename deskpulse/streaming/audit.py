@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions import utc_hour_start
 from deskpulse.operators import audit as audit_ops
 from deskpulse.operators.joins import small_side
 from deskpulse.streaming.tables import BUCKET, KeyedTable
@@ -97,9 +96,10 @@ def stream_current_state(events: DataFrame, table: KeyedTable, checkpoint: str)
 def stream_hourly_state_changes(events: DataFrame, table: KeyedTable, checkpoint: str) -> None:
     """State changes per UTC hour window of changed_at and target state; late events update their window."""
     st = events.dropDuplicates(["audit_id"]).filter(F.col("field_name") == "state")
-    out = st.groupBy(utc_hour_start(F.col("changed_at")).alias("window_start"), "new_value").agg(
+    # Tumbling windows are aligned to the epoch, so one-hour windows are UTC hours.
+    out = st.groupBy(F.window("changed_at", "1 hour"), "new_value").agg(
         F.count(F.lit(1)).cast("long").alias("changes")
-    )
+    ).select(F.col("window.start").alias("window_start"), "new_value", "changes")
     _run(_upsert_writer(out, table), checkpoint)
 
 
