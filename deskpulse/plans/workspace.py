@@ -14,6 +14,19 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for clients that have none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def application_id(spark: SparkSession) -> str:
+    sc = _context(spark)
+    return sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "application")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -23,7 +36,11 @@ def shared_root(spark: SparkSession) -> str:
     be visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root.rstrip("/")
     if not root:
         current = sc.getCheckpointDir()
         if current:
@@ -44,7 +61,7 @@ class Workspace:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         tag = hashlib.sha1(self.source_dir.encode()).hexdigest()[:10]
-        app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
+        app = "".join(ch if ch.isalnum() else "_" for ch in application_id(spark))
         self.root = f"{shared_root(spark)}/deskpulse/{app}/{tag}"
         self.database = f"deskpulse_{tag}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/db'")
