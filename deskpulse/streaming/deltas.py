@@ -39,11 +39,7 @@ def merge_batch(batch: DataFrame, table: KeyedTable, config: CleaningConfig = DE
     spark = batch.sparkSession
     no_export = spark.createDataFrame([], batch.schema).select(*RAW_TEXT_COLUMNS, "load_seq")
     latest = delta_ops.latest_versions(delta_ops.versions(no_export, batch))
-    incoming = _cleaned(latest, config)
-    current = table.rows_for(incoming.select("sys_id"))
-    both = current.unionByName(incoming)
-    winners = both.groupBy("sys_id").agg(F.max_by(F.struct(*both.columns), "_version").alias("_row")).select("_row.*")
-    table.upsert(winners)
+    table.upsert(_cleaned(latest, config), keep_greater="_version")
 
 
 def stream_incident_deltas(deltas: DataFrame, table: KeyedTable, checkpoint: str,

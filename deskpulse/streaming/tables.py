@@ -47,8 +47,13 @@ class KeyedTable:
         stored = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
         return stored.join(tagged.select(*self.key), self.key, "left_semi").drop(BUCKET)
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Replace the rows of the keys in `updates` (one row per key) and add new keys."""
+    def upsert(self, updates: DataFrame, keep_greater: str | None = None) -> None:
+        """Write `updates` (one row per key) into the table.
+
+        Without `keep_greater`, an update replaces the stored row of its key.
+        With it, the row with the greater value of that column wins, so an
+        older update never overwrites a newer stored row.
+        """
         new = updates.withColumn(BUCKET, self.bucket_of())
         if self.exists():
             # One value per bucket at most, so this list is bounded by the bucket count.
@@ -56,8 +61,14 @@ class KeyedTable:
             if not touched:
                 return
             old = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            kept = old.join(new.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(new.select(*old.columns))
+            if keep_greater:
+                both = old.unionByName(new.select(*old.columns))
+                merged = both.groupBy(*self.key).agg(
+                    F.max_by(F.struct(*both.columns), keep_greater).alias("_row")
+                ).select("_row.*")
+            else:
+                kept = old.join(new.select(*self.key), self.key, "left_anti")
+                merged = kept.unionByName(new.select(*old.columns))
         else:
             merged = new
         # Cut the lineage to the table's own files before overwriting them.
