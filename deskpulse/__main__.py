@@ -4,7 +4,7 @@
 
 Loads and stages the export, profiles it, cleans it, verifies the result and
 prints each report's row count; with --out, the six SLA reports are written
-there as CSV folders.
+as CSV folders into a new subfolder of it named after the Spark application.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     for row in pipeline.sla_report_run(spark, args.folder).collect():
         print(f"{row.output}\t{row.row_count}")
     if args.out:
-        for name, path in pipeline.export_reports(spark, args.folder, args.out).items():
+        run_folder = f"{args.out.rstrip('/')}/{spark.sparkContext.applicationId}"
+        for name, path in pipeline.export_reports(spark, args.folder, run_folder).items():
             print(f"wrote {name} -> {path}")
     spark.stop()
 

@@ -67,14 +67,18 @@ def sla_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, source_dir: str, folder: str | None = None) -> dict[str, str]:
-    """Write the six reports as CSV folders (replaced on rerun); return name -> folder."""
+    """Write the six reports as CSV folders; return name -> folder.
+
+    Without `folder` they go to this run's workspace and are replaced on
+    rerun; a given `folder` must not hold those report folders yet.
+    """
     clean = core.build_clean(spark, source_dir)
     ws = Workspace(spark, source_dir)
     base = folder or ws.path("reports")
     written = {}
     for name, fn in REPORTS:
         path = f"{base}/{name}"
-        write_csv(fn(clean), path)
+        write_csv(fn(clean), path, replace=folder is None)
         written[name] = path
     return written
 

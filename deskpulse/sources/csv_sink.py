@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Write one report as CSV with a header into folder `path`, replacing it.
+def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write one report as CSV with a header into folder `path`.
+
+    An existing folder is replaced only with `replace=True` (for folders the
+    caller's own run created); otherwise writing into it fails.
 
     Reports are small aggregates, so one file per report is written.  Values
     keep their leading and trailing spaces, commas and quotes.  When
@@ -19,7 +22,7 @@ def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None =
         out = report.orderBy(*order_by)
     (
         out.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)

@@ -72,10 +72,11 @@ def stage_raw(raw: DataFrame, table: str, clean_table: str | None = None) -> Dat
     return spark.table(table)
 
 
-def materialize_clean(clean: DataFrame, path: str) -> DataFrame:
-    """Store the clean table once as Parquet at `path` (replacing it) and return the stored table.
+def materialize_clean(clean: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Store the clean table once as Parquet at `path` and return the stored table.
 
-    Reports then scan the stored files instead of re-running the cleaning plan.
+    Reports then scan the stored files instead of re-running the cleaning
+    plan.  An existing folder is replaced only with `replace=True`.
     """
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return clean.sparkSession.read.parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from deskpulse.config import RAW_TEXT_COLUMNS
 from deskpulse.operators import cleaning
 from deskpulse.sources import export_report_csv, load_incidents_csv, read_report_csv
@@ -43,6 +45,8 @@ def test_report_csv_round_trip(spark, scratch):
         [(" padded ", 'say "hi", ok', 1.5, None), ("b", "", 2.0, 3)], "a string, b string, c double, d bigint"
     )
     export_report_csv(report, f"{scratch}/r", order_by=["a"])
-    export_report_csv(report, f"{scratch}/r", order_by=["a"])
+    with pytest.raises(Exception):
+        export_report_csv(report, f"{scratch}/r", order_by=["a"])
+    export_report_csv(report, f"{scratch}/r", order_by=["a"], replace=True)
     back = read_report_csv(spark, f"{scratch}/r").drop("_file").collect()
     assert [tuple(r) for r in back] == [(" padded ", 'say "hi", ok', "1.5", None), ("b", "", "2.0", "3")]
