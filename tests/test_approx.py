@@ -28,8 +28,9 @@ def test_quantiles_within_one_percent_of_rank(spark, data_root):
     got = {r.priority: r for r in approx.approx_resolution_quantiles(clean).collect()}
     values = finished(clean).filter(F.col("calc_resolution_hrs").isNotNull()).groupBy("priority").agg(
         F.sort_array(F.collect_list("calc_resolution_hrs")).alias("v")
-    )
-    for row in values.collect():
+    ).collect()
+    clean.unpersist()
+    for row in values:
         v, n = row.v, len(row.v)
         g = got[row.priority]
         assert g.n == n

@@ -45,7 +45,9 @@ def raw(spark):
 
 @pytest.fixture(scope="module")
 def clean(raw):
-    return cleaning.clean_incidents(raw).cache()
+    df = cleaning.clean_incidents(raw).cache()
+    yield df
+    df.unpersist()
 
 
 def test_clean_rows(clean):
