@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from deskpulse.functions import utc_date
+from deskpulse.operators.ranking import grand_total
 from deskpulse.operators.reports import finished
 
 
@@ -47,10 +47,8 @@ def approx_top_assignees(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """
     assigned = clean.filter(F.col("assigned_to").isNotNull())
     per = assigned.groupBy("assigned_to").agg(F.count(F.lit(1)).cast("long").alias("approx_tickets"))
-    everyone = Window.partitionBy(F.lit(1))
     return (
-        per.withColumn("_n", F.sum("approx_tickets").over(everyone))
-        .filter(F.col("approx_tickets") >= F.lit(share) * F.col("_n"))
+        per.filter(F.col("approx_tickets") >= F.lit(share) * grand_total(per, "approx_tickets"))
         .select("assigned_to", "approx_tickets")
         .orderBy(F.col("approx_tickets").desc(), "assigned_to")
     )

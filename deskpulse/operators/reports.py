@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from deskpulse.config import UNKNOWN
 from deskpulse.functions import breach_count, exact_mean_1dp, is_finished, parse_ticket_time, pct_1dp, pct_2dp
 from deskpulse.operators.joins import small_side
+from deskpulse.operators.ranking import grand_total, rank_desc
 
 
 def finished(clean: DataFrame) -> DataFrame:
@@ -82,13 +83,13 @@ def monthly_breach_trend(clean: DataFrame, window: int = 3) -> DataFrame:
 def top_breaching_assignees(clean: DataFrame, min_tickets: int = 10, top: int = 10) -> DataFrame:
     """Rank (assignee, team) pairs with at least `min_tickets` finished tickets by rounded rate.
 
-    Ties share a rank and every pair ranked `top` or better is kept.  The rank
-    window is global but runs over aggregated pairs only.
+    Ties share a rank and every pair ranked `top` or better is kept.  Ranks
+    come from the histogram of rounded rates, so no step holds all pairs.
     """
     src = finished(clean).filter(F.col("assigned_to").isNotNull())
     pairs = breach_summary(src, ["assigned_to", "assignment_group"], with_hours=True, total="total_assigned")
     pairs = pairs.filter(F.col("total_assigned") >= min_tickets)
-    ranked = pairs.withColumn("breach_rank", F.rank().over(Window.orderBy(F.col("breach_rate_pct").desc())).cast("long"))
+    ranked = rank_desc(pairs, "breach_rate_pct", "breach_rank")
     return (
         ranked.filter(F.col("breach_rank") <= top)
         .select(
@@ -213,8 +214,7 @@ def source_flag_disagreement(clean: DataFrame) -> DataFrame:
     pairs = src.groupBy(F.col("sla_breached").alias("source_flag"), F.col("sla_breached_recalc").alias("recalc_flag")).agg(
         F.count(F.lit(1)).cast("long").alias("tickets")
     )
-    all_rows = Window.partitionBy(F.lit(1))
-    return pairs.withColumn("share_pct", pct_2dp(F.col("tickets"), F.sum("tickets").over(all_rows))).orderBy(
+    return pairs.withColumn("share_pct", pct_2dp(F.col("tickets"), grand_total(pairs, "tickets"))).orderBy(
         F.col("tickets").desc(), F.col("source_flag").asc_nulls_first(), F.col("recalc_flag").asc_nulls_first()
     )
 
@@ -274,12 +274,8 @@ def agent_workload_share(clean: DataFrame) -> DataFrame:
     per = clean.groupBy("assigned_to").agg(
         F.count(F.lit(1)).cast("long").alias("tickets"), F.count_if(is_finished("state")).cast("long").alias("finished")
     )
-    everyone = Window.partitionBy(F.lit(1))
-    return (
-        per.withColumn("share_pct", pct_2dp(F.col("tickets"), F.sum("tickets").over(everyone)))
-        .withColumn("load_rank", F.rank().over(Window.orderBy(F.col("tickets").desc())).cast("long"))
-        .orderBy("load_rank", F.col("assigned_to").asc_nulls_first())
-    )
+    shared = per.withColumn("share_pct", pct_2dp(F.col("tickets"), grand_total(per, "tickets")))
+    return rank_desc(shared, "tickets", "load_rank").orderBy("load_rank", F.col("assigned_to").asc_nulls_first())
 
 
 def value_bucket(v: Column) -> Column:
