@@ -113,10 +113,13 @@ def delta_batch_audit(delta: DataFrame, export: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct(F.when(key_ok, F.col("sys_id"))).cast("long").alias("keys"),
         F.count_distinct(content).cast("long").alias("_distinct_rows"),
-        F.max(t).alias("_max_time"),
     )
+    # Latest time per batch from a light two-column aggregate (one row per
+    # batch), so checking its size does not repeat the distinct counts above;
+    # broadcasting it keeps a batch holding most rows from skewing a shuffle.
+    latest = delta.groupBy("batch_no").agg(F.max(t).alias("_max_time"))
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    limits = per_batch.select("batch_no", F.max("_max_time").over(earlier).alias("_earlier_max"))
+    limits = latest.select("batch_no", F.max("_max_time").over(earlier).alias("_earlier_max"))
     late = (
         delta.select("batch_no", t.alias("_t"))
         .join(small_side(limits), "batch_no")

@@ -15,6 +15,10 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     The size is checked by counting at most `max_rows + 1` rows, so the check
     itself stays cheap.  A larger table is returned unmarked and joins as a
     shuffle join (with adaptive skew handling) instead.
+
+    Use it for tables read from storage.  A side that is an aggregate of the
+    large input is better joined plainly: adaptive execution measures it after
+    its shuffle and broadcasts it when small, without computing it twice.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

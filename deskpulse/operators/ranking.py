@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import small_side
-
 
 def grand_total(df: DataFrame, column: str) -> Column:
     """The sum of `column` over all of `df`, as a scalar subquery.
@@ -30,7 +28,8 @@ def rank_desc(df: DataFrame, column: str, name: str) -> DataFrame:
     counted per distinct value, and only that histogram is ordered: counts of
     tickets take at most about sqrt(2 * tickets) distinct values and rounded
     rates at most 10,001, so the ordered step stays small at any input size.
-    The histogram joins back by broadcast when its size allows.
+    The histogram joins back with a plain join: adaptive execution measures it
+    after its shuffle and broadcasts it when small, without computing it twice.
     """
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(F.col(column).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,5 +37,4 @@ def rank_desc(df: DataFrame, column: str, name: str) -> DataFrame:
         F.col(column).alias("_rank_value"),
         (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("long").alias(name),
     )
-    ranks = small_side(ranks)
     return df.join(ranks, df[column].eqNullSafe(ranks["_rank_value"])).drop("_rank_value")

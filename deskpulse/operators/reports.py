@@ -14,7 +14,6 @@ from pyspark.sql.window import Window
 
 from deskpulse.config import UNKNOWN
 from deskpulse.functions import breach_count, exact_mean_1dp, is_finished, parse_ticket_time, pct_1dp, pct_2dp
-from deskpulse.operators.joins import small_side
 from deskpulse.operators.ranking import grand_total, rank_desc
 
 
@@ -308,8 +307,10 @@ def exact_percentiles(df: DataFrame, group: str, value: str, percents=(50, 90, 9
     targets = wanted.withColumn("_r", rank).filter(
         (F.col("_end") - F.col("_bc") < F.col("_r")) & (F.col("_r") <= F.col("_end"))
     ).select(group, "_b", "_k", (F.col("_r") - (F.col("_end") - F.col("_bc"))).alias("_offset"), "_n")
-    # One target row per group and percentile.
-    chosen = counts.join(small_side(targets), [group, "_b"])
+    # One target row per group and percentile, derived from `counts` itself: a
+    # plain join lets adaptive execution broadcast it once measured, and both
+    # branches share the shuffle of `counts` instead of computing it twice.
+    chosen = counts.join(targets, [group, "_b"])
     within = Window.partitionBy(group, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (
         chosen.withColumn("_cum", F.sum("_c").over(within))
