@@ -46,17 +46,19 @@ def stream_hourly_state_changes(spark: SparkSession, source_dir: str) -> DataFra
     return table.read()
 
 
-def _status(spark: SparkSession, source_dir: str, with_backlog: bool):
+def _status(spark: SparkSession, source_dir: str):
+    """Advance the per-ticket status stream; the team backlog is kept with it in every micro-batch,
+    so whichever job moves the shared checkpoint forward leaves both tables current."""
     ws = Workspace(spark, source_dir)
     path, ck = _paths(ws, "ticket_status")
     status = KeyedTable(spark, path, ["sys_id"])
-    backlog = KeyedTable(spark, ws.path("streams/team_backlog/table"), ["team"], buckets=1) if with_backlog else None
+    backlog = KeyedTable(spark, ws.path("streams/team_backlog/table"), ["team"], buckets=1)
     audit_stream_ops.stream_ticket_status(_audit_source(spark, source_dir), status, ck, backlog)
     return status, backlog
 
 
 def stream_team_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    status, backlog = _status(spark, source_dir, with_backlog=True)
+    status, backlog = _status(spark, source_dir)
     if not backlog.exists():
         backlog.replace(audit_stream_ops.team_backlog(status.read()))
     return backlog.read()
@@ -64,7 +66,7 @@ def stream_team_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts from the streamed ticket status and the clean priorities, written once per ticket."""
-    status, _ = _status(spark, source_dir, with_backlog=False)
+    status, _ = _status(spark, source_dir)
     ws = Workspace(spark, source_dir)
     alerts = audit_stream_ops.breach_alerts(status.read(), core.build_clean(spark, source_dir))
     return ws.save(alerts, "breach_alerts")

@@ -142,3 +142,39 @@ def test_delta_stream_matches_batch_merge(spark, scratch):
     assert ok, why
     states = {r.sys_id: r.state for r in got.collect()}
     assert states == {"A": "Resolved", "B": "Closed", "C": "New"}
+
+
+def test_ticket_status_and_backlog_survive_restart(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(AUDIT_SCHEMA)
+    t = dt.datetime(2024, 1, 1, 9, 0)
+    m = dt.timedelta(minutes=1)
+    # Made-up event: T2 moves to a team after it was counted without one.
+    moved = (11, "T2", "assignment_group", None, "Network Operations", t + 250 * m, "bob", t + 251 * m)
+    ev = _events() + [moved]
+    land = f"{scratch}/landing"
+    status = KeyedTable(spark, f"{scratch}/status", ["sys_id"], buckets=4)
+    backlog = KeyedTable(spark, f"{scratch}/backlog", ["team"], buckets=1)
+
+    def run():
+        stream_ops.stream_ticket_status(stream_ops.audit_stream(spark, land, schema, files_per_batch=1), status,
+                                        f"{scratch}/ck_status", backlog)
+
+    def counts():
+        return {r.team: r.open_tickets for r in backlog.read().collect()}
+
+    _land(spark, ev[:5], land, 1)
+    _land(spark, ev[5:8], land, 2)
+    run()
+    assert counts() == {None: 2}
+    _land(spark, ev[8:], land, 3)
+    run()
+    run()  # nothing new: a restart with no input changes nothing
+
+    want = stream_ops.ticket_status(spark.createDataFrame(ev, schema))
+    ok, why = same_rows(status.read().select(*want.columns).collect(), want.collect())
+    assert ok, why
+    assert counts() == {"Network Operations": 1}
+    ok, why = same_rows(backlog.read().collect(), stream_ops.team_backlog(want).collect())
+    assert ok, why
