@@ -3,11 +3,12 @@
 Rows are linked through key values, so the graph is built on the values: a
 node per normalised sys_id and per trimmed number, an edge per distinct
 (sys_id, number) pair seen on a row.  Each node carries a label, the
-smallest node id known in its component.  Every round (a) takes the
-smallest label among a node and its neighbours and (b) jumps each label to
-its own label's label, which halves chain lengths; rounds stop when no
-label changes.  Each round is a few joins and aggregations, checkpointed
-so the plan never grows with the number of rounds.
+smallest node id known in its component.  Every round a node takes the
+smallest label among itself and its neighbours, offers it to the node its
+old label names, and jumps to its label's label.  Long chains thereby merge
+in a number of rounds that grows with the logarithm of their length,
+whatever the order of the ids.  Each round is checkpointed, so the plan never
+grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _nodes(rows: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def component_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label): the smallest node id in each node's component.
 
     `edges` has columns (src, dst), read as undirected; `nodes` has `node`
@@ -35,21 +36,29 @@ def component_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_00
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        hashed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hashed.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hashed.join(parent, hashed["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
-            return jumped
-        labels = jumped
-    raise RuntimeError("labels did not converge")
+    while True:
+        labels = _round(both, labels).checkpoint()
+        if labels.filter("changed").isEmpty():
+            return labels.select("node", "label")
+
+
+def _round(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of label spreading; `changed` tells whether a node's label moved."""
+    labels = labels.select("node", "label")
+    heard = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("label").alias("heard"))
+    known = labels.join(heard, labels["node"] == heard["dst"], "left").select(
+        "node", "label", F.least("label", "heard").alias("best")
+    )
+    offered = known.filter(F.col("best") < F.col("label")).groupBy(F.col("label").alias("_to")).agg(
+        F.min("best").alias("offered")
+    )
+    hooked = known.join(offered, known["node"] == offered["_to"], "left").select(
+        "node", "label", F.least("best", "offered").alias("next")
+    )
+    target = hooked.select(F.col("node").alias("_at"), F.col("next").alias("_next"))
+    return hooked.join(target, hooked["next"] == target["_at"], "left").select(
+        "node", F.least("next", "_next").alias("label"), (F.least("next", "_next") < F.col("label")).alias("changed")
+    )
 
 
 def duplicate_ticket_clusters(export: DataFrame) -> DataFrame:
