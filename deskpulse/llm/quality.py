@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
 
-SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
@@ -35,9 +34,8 @@ RULES: dict[str, tuple[str, tuple[float, ...]]] = {
 # 0; otherwise they are sorted by hash, and the places of those equal to a neighbour are merged in text order.
 # transform(array(x), v -> ...)[0] names a value, so that it is computed once.
 REPEATED = """
-transform(array(transform(array(words), w ->
-    transform(slice(w, 1, greatest(size(w) - 2, 0)), (word, i) -> xxhash64(word, get(w, i + 1), get(w, i + 2))))[0]),
-hashes ->
+transform(array(transform(slice(w, 1, greatest(size(w) - 2, 0)),
+                          (word, i) -> xxhash64(word, get(w, i + 1), get(w, i + 2)))), hashes ->
     CASE WHEN size(array_distinct(hashes)) = size(hashes) THEN 0L ELSE
         transform(array(sort_array(transform(hashes, (hash, i) -> struct(hash, i)))), sorted ->
             aggregate(
@@ -49,6 +47,10 @@ hashes ->
                 seen -> seen.total))[0]
     END)[0]
 """
+WORD_STATISTICS = f"""
+transform(array(array_remove(split(_text, '[ \\\\x09-\\\\x0D]+'), '')), w ->
+    struct(bigint(size(w)) AS n_words, bigint(length(array_join(w, ''))) AS word_chars, {REPEATED} AS n_repeat_words))[0]
+"""
 
 
 def measure(docs: DataFrame, text: str) -> DataFrame:
@@ -61,20 +63,14 @@ def measure(docs: DataFrame, text: str) -> DataFrame:
     Null and empty texts have 0 of each.  Columns of these names are replaced.
     """
     kept = [c for c in docs.columns if c not in STATISTICS]
-    text_or_empty = F.coalesce(F.col(text), F.lit(""))
-    split = docs.select(
-        F.struct(*kept).alias("_doc"), text_or_empty.alias("_text"),
-        F.filter(F.split(text_or_empty, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
-    )
-    without = lambda chars, value: F.length(F.translate(value, chars, ""))
-    lines = F.filter(F.split("_text", "\n"), lambda line: without(SPACE, line) > 0)
-    counted = split.select(
-        "_doc", F.size("words").cast("long").alias("n_words"), without(SPACE, F.col("_text")).cast("long").alias("word_chars"),
-        (F.length("_text") - without(SYMBOLS, F.col("_text"))).cast("long").alias("n_symbols"),
+    whole = docs.select(F.struct(*kept).alias("_doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
+    counted = whole.select(
+        "_doc", F.expr(WORD_STATISTICS).alias("_words"),
+        F.length(F.regexp_replace("_text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
-        F.expr(REPEATED).alias("n_repeat_words"),
     )
-    return counted.select("_doc.*", *STATISTICS)
+    return counted.select("_doc.*", *[f"_words.{c}" if c not in counted.columns else c for c in STATISTICS])
 
 
 def base_failed() -> Column:
