@@ -11,13 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.llm.archives import archive_folder, read_records, write_archives
 from deskpulse.llm.contamination import find_contamination
+from deskpulse.llm.licenses import find_licenses
 from deskpulse.llm.near_duplicates import near_duplicates
 from deskpulse.llm.packing import pack, token_pieces
 from deskpulse.llm.pseudonyms import KINDS, pseudonymise
 from deskpulse.llm.quality import STATISTICS, apply_rules, measure
+from deskpulse.llm.shards import assign_shards
 from deskpulse.llm.storage import stored
 from deskpulse.llm.tokens import token_count
+from deskpulse.llm.url_rules import judge_urls
 from deskpulse.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -25,6 +29,16 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 TOKEN_LIMIT = 1024
 PASSAGE_WORDS = 10
+SHARDS = 16
+
+#: Host, path and verdict of the crawl's URL rules.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
@@ -96,3 +110,36 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     measured = stored(measure(docs, "text").select("doc_id", "lang", *STATISTICS), "statistics")
     rated = apply_rules(measured, good_labels(spark, folder), "doc_id", "lang")
     return rated.select("doc_id", *STATISTICS, "base_failed", "kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read every record back and describe its payload."""
+    pages = read_table(spark, folder, "pages")
+    archives = archive_folder(pages)
+    records = read_records(write_archives(pages, "page_id", "url", "html", archives), archives)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which URL rule decides about each page, and its verdict."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, "url", rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), "text").drop("text")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, copies of a text side by side."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("_text"),
+    )
+    placed = assign_shards(docs, "size", SHARDS, "_text")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
