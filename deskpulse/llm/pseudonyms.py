@@ -29,7 +29,7 @@ FOUND = re.compile(
   | (?<![\w.\-/])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\w\-/])
   | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
   | (?<![\w\-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w\-])
-  | (?<![\w+])(?P<card>\d(?:[ \-]?\d){12,18})(?!\w)
+  | (?<![\w+])(?P<card>\d{13,19}|\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\w)
   | (?<!\w)(?P<phone>\+\d{1,3}(?:[ .\-]?\(?\d{1,4}\)?){2,5}|\(?\d{3}\)?[ .\-]\d{3}[.\-]\d{4})(?!\w)
     """,
     re.VERBOSE,
@@ -62,7 +62,7 @@ def _alphabet(ch: str, hexadecimal: bool) -> str:
 
 def permute_text(text: str, key: bytes, kind: str) -> str:
     """Permute a text among all texts with digits, small and capital letters in the same places."""
-    plain_hex = re.fullmatch("[0-9a-f]{16,}", text) is not None
+    plain_hex = kind == "secret" and re.fullmatch("[0-9a-f]+", text) is not None
     sets = [_alphabet(ch, plain_hex) for ch in text]
     value, size = 0, 1
     for ch, letters in zip(text, sets):
