@@ -34,7 +34,7 @@ FOUND = re.compile(
     """,
     re.VERBOSE,
 )
-LIKELY = re.compile(r"@|\d\d|(?i:secret|passw|token|key)")
+LIKELY = re.compile(r"@|\d\.?\d|(?i:secret|passw|token|key)")
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
