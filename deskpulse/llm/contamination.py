@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-The index is stored first and can serve any number of benchmark sets.  Each
+The index can be stored and then serves any number of benchmark sets.  Each
 of its rows covers a block of whole documents: the block's distinct words in
 order, and for each the positions where it occurs.  A search cuts benchmark
 items into windows of consecutive words.  In every block, a window's position
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import stored
+from deskpulse.llm.storage import briefly_stored, stored
 
 BLOCK_WORDS = 1_000_000
 BLOCK_ROWS = 100_000
@@ -55,9 +55,9 @@ def _index_block(rows: list[int], sizes: list[int], words: list[bytes]) -> dict:
 
 
 def build_index(docs: DataFrame, text: str, row: str) -> DataFrame:
-    """Store the word positions of all documents, in blocks of about a million words.
+    """Word positions of all documents, in blocks of about a million words.
 
-    `row` is a long that tells rows apart.  Null texts have no words.
+    Store the result if it is searched more than once.  `row` is a long that tells rows apart.  Null texts have no words.
     """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +75,7 @@ def build_index(docs: DataFrame, text: str, row: str) -> DataFrame:
             yield pd.DataFrame([_index_block(rows, sizes, words)])
 
     content = docs.select(F.col(row).alias("row"), F.col(text).cast("binary").alias("text"))
-    return stored(content.mapInPandas(build, INDEX_SCHEMA), "word-positions")
+    return content.mapInPandas(build, INDEX_SCHEMA)
 
 
 def item_windows(items: DataFrame, text: str, key: str, length: int) -> DataFrame:
@@ -209,5 +209,6 @@ def find_contamination(
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     rows = stored(docs.select(F.struct(*kept).alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
     index = build_index(rows.select("_row", F.col(f"_doc.{text}").alias("text")), "text", "_row")
-    found = search(index, item_windows(benchmark, item_text, item_id, window), slop)
+    with briefly_stored(index, "word-positions") as index:
+        found = stored(search(index, item_windows(benchmark, item_text, item_id, window), slop), "passages")
     return rows.join(found, F.col("_row") == F.col("row")).select("_doc.*", "n_words", "hits", "items")
