@@ -23,7 +23,7 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 KINDS = ("secret", "email", "iban", "date", "ip", "ssn", "card", "phone")
 FOUND = re.compile(
     r"""
-    (?i:\b(?:api_?key|secret|token|password|passwd)\b["']?\s*[=:]\s*["']?)(?P<secret>[\w+/.\-]{8,})
+    (?i:\b(?:api_?key|secret|token|password|passwd)\b["']?\s*[=:]\s*["']?)(?P<secret>[\w+/.\-]{7,}[\w+/])
   | (?P<email>[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,})
   | (?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
   | (?<![\w.\-/])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\w\-/])
