@@ -5,8 +5,8 @@ whole-stage code generation; none of them is a Python UDF.
 """
 
 from deskpulse.functions.dates import (
-    elapsed_ms,
-    hours_from_ms,
+    elapsed_us,
+    hours_from_us,
     parse_ticket_time,
     standardize_opened_text,
     standardize_resolved_text,
@@ -26,11 +26,11 @@ from deskpulse.functions.text import blank, fold_lower, fold_upper, lookup_label
 __all__ = [
     "blank",
     "breach_count",
-    "elapsed_ms",
+    "elapsed_us",
     "exact_mean_1dp",
     "fold_lower",
     "fold_upper",
-    "hours_from_ms",
+    "hours_from_us",
     "is_finished",
     "lenient_double",
     "lenient_long",

@@ -17,7 +17,7 @@ from deskpulse.config import RESOLVED_PLACEHOLDERS
 # optional fraction, then an optional 'Z' or '+HH:MM' / '-HH:MM', then trailing spaces.
 TICKET_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2})(?::(\d{2}(?:\.\d+)?))?(Z|[+-]\d{2}:\d{2})?)? *$"
+    r"(?:[ T](\d{2}:\d{2})(?::(\d{2}(?:\.\d+)?))?(Z|[+-]\d{2}:\d{2})?)? *\z"
 )
 
 
@@ -96,7 +96,7 @@ def parse_ticket_time(c: Column | str) -> Column:
     ).otherwise(F.lit(0))
     shifted = F.timestamp_add("MINUTE", -offset_minutes, local)
     # Most cleaned dates are exactly 'YYYY-MM-DD HH:MM:SS': one cheap test and a cast.
-    exact = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    exact = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     return (
         F.when(exact, c.try_cast("timestamp_ntz"))
         .when(matched, shifted)
@@ -104,19 +104,19 @@ def parse_ticket_time(c: Column | str) -> Column:
     )
 
 
-def elapsed_ms(start: Column, end: Column) -> Column:
-    """Milliseconds from start to end (both TIMESTAMP_NTZ); NULL if either is NULL."""
-    return F.timestamp_diff("MILLISECOND", start, end)
+def elapsed_us(start: Column, end: Column) -> Column:
+    """Microseconds from start to end (both TIMESTAMP_NTZ); NULL if either is NULL."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def hours_from_ms(ms: Column) -> Column:
-    """Milliseconds to hours rounded to 2 decimals, halves away from zero.
+def hours_from_us(us: Column) -> Column:
+    """Microseconds to hours rounded to 2 decimals, halves away from zero.
 
     Integer arithmetic on the magnitude, so no floating-point tie is lost.
     """
-    shifted = F.abs(ms) + F.lit(18000)
-    hundredths = ((shifted - shifted % F.lit(36000)) / F.lit(36000)).cast("long")
-    return (F.signum(ms) * hundredths / F.lit(100.0)).cast("double")
+    shifted = F.abs(us) + F.lit(18_000_000)
+    hundredths = ((shifted - shifted % F.lit(36_000_000)) / F.lit(36_000_000)).cast("long")
+    return (F.signum(us) * hundredths / F.lit(100.0)).cast("double")
 
 
 def utc_date(ts: Column) -> Column:

@@ -15,10 +15,10 @@ from pyspark.sql.window import Window
 from deskpulse.config import CLEAN_COLUMNS, DEFAULT_CONFIG, UNKNOWN, CleaningConfig
 from deskpulse.functions import (
     blank,
-    elapsed_ms,
+    elapsed_us,
     fold_lower,
     fold_upper,
-    hours_from_ms,
+    hours_from_us,
     lenient_double,
     lenient_long,
     lookup_label,
@@ -117,12 +117,12 @@ def with_sla_target(df: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> D
 
 
 def with_elapsed(df: DataFrame) -> DataFrame:
-    """Add `_elapsed_ms` from the cleaned date texts, parsing each once.
+    """Add `_elapsed_us` from the cleaned date texts, parsing each once.
 
     NULL when either text is NULL or does not parse.
     """
     return df.withColumn(
-        "_elapsed_ms", elapsed_ms(parse_ticket_time("opened_at"), parse_ticket_time("resolved_at"))
+        "_elapsed_us", elapsed_us(parse_ticket_time("opened_at"), parse_ticket_time("resolved_at"))
     )
 
 
@@ -132,7 +132,7 @@ def with_resolution_hours(df: DataFrame) -> DataFrame:
     both = F.col("opened_at").isNotNull() & F.col("resolved_at").isNotNull()
     return df.withColumn(
         "calc_resolution_hrs",
-        F.when(both, hours_from_ms(F.col("_elapsed_ms"))).otherwise(F.col("resolution_time_hrs")),
+        F.when(both, hours_from_us(F.col("_elapsed_us"))).otherwise(F.col("resolution_time_hrs")),
     )
 
 
@@ -141,7 +141,7 @@ def with_breach_flag(df: DataFrame) -> DataFrame:
     elapsed time is strictly over target (unparseable counts as 'No');
     otherwise the normalised source flag."""
     both = F.col("opened_at").isNotNull() & F.col("resolved_at").isNotNull()
-    over = F.col("_elapsed_ms") > F.col("sla_target_hrs") * F.lit(3_600_000)
+    over = F.col("_elapsed_us") > F.col("sla_target_hrs") * F.lit(3_600_000_000)
     return df.withColumn(
         "sla_breached_recalc",
         F.when(both, F.when(over, F.lit("Yes")).otherwise(F.lit("No"))).otherwise(F.col("sla_breached")),
@@ -171,7 +171,7 @@ def recalc_sla(df: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFr
         .transform(with_elapsed)
         .transform(with_resolution_hours)
         .transform(with_breach_flag)
-        .drop("_elapsed_ms")
+        .drop("_elapsed_us")
     )
 
 

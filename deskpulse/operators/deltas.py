@@ -19,7 +19,7 @@ from deskpulse.operators.cleaning import normalize_fields, recalc_sla
 from deskpulse.operators.joins import small_side
 from deskpulse.operators.sequences import is_last, with_position, with_previous
 
-SOURCE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SOURCE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def source_time(c: Column) -> Column:

@@ -118,7 +118,7 @@ def breach_by_policy_target(clean: DataFrame, policy: DataFrame) -> DataFrame:
     both dates keep their recomputed flag.  Shows what a policy change would
     do before it ships: `breached_now` is the current count for comparison.
     """
-    from deskpulse.functions import elapsed_ms, parse_ticket_time
+    from deskpulse.functions import elapsed_us, parse_ticket_time
 
     targets = small_side(
         policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
@@ -126,8 +126,8 @@ def breach_by_policy_target(clean: DataFrame, policy: DataFrame) -> DataFrame:
     src = finished(clean).join(targets, F.col("priority") == F.col("_p"), "left")
     target = F.coalesce(F.col("_t"), F.lit(DEFAULT_TARGET_HOURS)).cast("long")
     both = F.col("opened_at").isNotNull() & F.col("resolved_at").isNotNull()
-    ms = elapsed_ms(parse_ticket_time("opened_at"), parse_ticket_time("resolved_at"))
-    flag = F.when(both, F.when(ms > target * F.lit(3_600_000), "Yes").otherwise("No")).otherwise(
+    us = elapsed_us(parse_ticket_time("opened_at"), parse_ticket_time("resolved_at"))
+    flag = F.when(both, F.when(us > target * F.lit(3_600_000_000), "Yes").otherwise("No")).otherwise(
         F.col("sla_breached_recalc")
     )
     out = src.groupBy("priority", target.alias("policy_target_hrs")).agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_CONFIG, CleaningConfig
 from deskpulse.operators import cleaning, profiling, reports
-from deskpulse.plans.workspace import Workspace
+from deskpulse.plans.workspace import Workspace, table_version
 from deskpulse.sources import read_table
 
 RAW_TABLE = "incidents_raw"
@@ -26,17 +26,18 @@ def export_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_clean(spark: SparkSession, source_dir: str, config: CleaningConfig = DEFAULT_CONFIG,
                 rebuild: bool = False, raw: DataFrame | None = None) -> DataFrame:
-    """Store the clean table for this input folder once and return it.
+    """Store the clean table for this state of the input and return it.
 
-    Every report reads this stored table, so cleaning runs once per run and
-    input, as one shuffle of the first copies.  `raw` replaces the export as
+    Every report reads this stored table, so cleaning runs once per run, as
+    one shuffle of the first copies, and again when the export has changed.  `raw` replaces the export as
     input, e.g. the staged table of a full run.
     """
     ws = Workspace(spark, source_dir)
-    if rebuild or not ws.exists(CLEAN_TABLE):
+    name = f"{CLEAN_TABLE}_{table_version(spark, source_dir, 'incident_export')}"
+    if rebuild or not ws.exists(name):
         source = raw if raw is not None else export_table(spark, source_dir)
-        ws.save(cleaning.clean_incidents(source, config), CLEAN_TABLE)
-    return ws.table(CLEAN_TABLE)
+        ws.save(cleaning.clean_incidents(source, config), name)
+    return ws.table(name)
 
 
 def first_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,13 +48,12 @@ def first_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- load and profile ---------------------------------------------------------------
 
 def load_incident_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the raw export as a table (replacing any earlier one, dropping the clean table)."""
+    """Stage the raw export as a table, in place of any earlier one."""
     from deskpulse.config import STAGED_SCHEMA
-    from deskpulse.sources import stage_raw
 
     ws = Workspace(spark, source_dir)
     raw = export_table(spark, source_dir).select(*[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])
-    return stage_raw(raw, ws.table_name(RAW_TABLE), ws.table_name(CLEAN_TABLE))
+    return ws.save(raw, RAW_TABLE)
 
 
 def row_count(spark, source_dir):
@@ -369,13 +369,10 @@ def resolution_hours_forecast(spark, source_dir):
 
 
 def quarantine_reason_counts(spark, source_dir):
-    """Rows per reject reason, read from the stored quarantine table (built if missing)."""
+    """Rows per reject reason, from a new build of the quarantine table."""
     from deskpulse.operators import quality
 
-    ws = Workspace(spark, source_dir)
-    if not ws.exists("incidents_quarantine"):
-        quarantine_rejects(spark, source_dir)
-    return quality.reason_counts(ws.table("incidents_quarantine"))
+    return quality.reason_counts(quarantine_rejects(spark, source_dir))
 
 
 reopen_breach_uplift = _report(reports.reopen_breach_uplift)

@@ -1,5 +1,6 @@
 """Streaming jobs over a table folder: each runs its stream to the end of the
-available input (resuming from its checkpoint) and returns its result table."""
+available input (resuming from its checkpoint, also one of an earlier
+application) and returns its result table."""
 
 from __future__ import annotations
 
@@ -14,20 +15,26 @@ from deskpulse.streaming import deltas as delta_stream_ops
 from deskpulse.streaming.tables import KeyedTable
 
 
+def _files(source_dir: str, table: str) -> str:
+    """A pattern that streams can read whether the table is one file or a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def _audit_source(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     schema = read_table(spark, source_dir, "incident_audit").schema
-    return audit_stream_ops.audit_stream(spark, source_dir, schema, "incident_audit.parquet", files_per_batch)
+    return audit_stream_ops.audit_stream(spark, _files(source_dir, "incident_audit"), schema, files_per_batch)
 
 
 def _paths(ws: Workspace, name: str) -> tuple[str, str]:
-    return ws.path(f"streams/{name}/table"), ws.path(f"streams/{name}/checkpoint")
+    return f"{ws.streams}/{name}/table", f"{ws.streams}/{name}/checkpoint"
 
 
 def ingest_audit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir)
     table, ck = _paths(ws, "audit_events")
-    audit_stream_ops.ingest_audit_stream(_audit_source(spark, source_dir), table, ck)
-    return audit_stream_ops.read_ingested(spark, table)
+    events = _audit_source(spark, source_dir)
+    audit_stream_ops.ingest_audit_stream(events, table, ck)
+    return audit_stream_ops.read_ingested(spark, table, events.schema)
 
 
 def stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,29 +53,24 @@ def stream_hourly_state_changes(spark: SparkSession, source_dir: str) -> DataFra
     return table.read()
 
 
-def _status(spark: SparkSession, source_dir: str):
-    """Advance the per-ticket status stream; the team backlog is kept with it in every micro-batch,
-    so whichever job moves the shared checkpoint forward leaves both tables current."""
+def _status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advance the per-ticket status stream, which backlog and alerts share, and return its table."""
     ws = Workspace(spark, source_dir)
     path, ck = _paths(ws, "ticket_status")
     status = KeyedTable(spark, path, ["sys_id"])
-    backlog = KeyedTable(spark, ws.path("streams/team_backlog/table"), ["team"], buckets=1)
-    audit_stream_ops.stream_ticket_status(_audit_source(spark, source_dir), status, ck, backlog)
-    return status, backlog
+    audit_stream_ops.stream_ticket_status(_audit_source(spark, source_dir), status, ck)
+    return status.read()
 
 
 def stream_team_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    status, backlog = _status(spark, source_dir)
-    if not backlog.exists():
-        backlog.replace(audit_stream_ops.team_backlog(status.read()))
-    return backlog.read()
+    return audit_stream_ops.team_backlog(_status(spark, source_dir))
 
 
 def stream_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts from the streamed ticket status and the clean priorities, written once per ticket."""
-    status, _ = _status(spark, source_dir)
+    status = _status(spark, source_dir)
     ws = Workspace(spark, source_dir)
-    alerts = audit_stream_ops.breach_alerts(status.read(), core.build_clean(spark, source_dir))
+    alerts = audit_stream_ops.breach_alerts(status, core.build_clean(spark, source_dir))
     return ws.save(alerts, "breach_alerts")
 
 
@@ -81,10 +83,10 @@ def agent_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_incident_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir)
     path, ck = _paths(ws, "incidents_clean")
-    table = KeyedTable(spark, path, ["sys_id"])
+    table = KeyedTable(spark, path, ["sys_id"], order="_version")
     if not table.exists():
         delta_stream_ops.seed_from_export(core.export_table(spark, source_dir), table)
     schema = read_table(spark, source_dir, "incident_delta").schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "incident_delta.parquet").parquet(source_dir)
-    delta_stream_ops.stream_incident_deltas(stream, table, ck, batch_log=ws.path("streams/incidents_clean/batch_log"))
+    stream = spark.readStream.schema(schema).parquet(_files(source_dir, "incident_delta"))
+    delta_stream_ops.stream_incident_deltas(stream, table, ck, batch_log=f"{ws.streams}/incidents_clean/batch_log")
     return delta_stream_ops.read_clean(table)

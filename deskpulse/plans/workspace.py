@@ -2,16 +2,21 @@
 
 Tables go into a Spark database whose files live under the shared folder the
 session names in `spark.checkpoint.dir`.  Each application and each input
-folder gets its own database, so concurrent runs never share a table and a
-job only ever replaces tables of its own run.
+folder gets its own database, so concurrent runs never share a table.  A table
+name always points to the latest build; earlier builds keep their files, so
+results that still read them stay valid.  Streams keep their tables and
+checkpoints in a folder that does not depend on the application, so that a
+later one resumes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _context(spark: SparkSession):
@@ -54,6 +59,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_version(spark: SparkSession, source_dir: str, table: str) -> str:
+    """A short text that changes whenever a file of the input table does, from the files' names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir.rstrip('/')}/{table}.parquet")
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
+    return f"{marks.agg(F.bit_xor('mark')).first()[0] or 0:x}".replace("-", "n")
+
+
 class Workspace:
     """Tables of one job run over one input folder."""
 
@@ -63,29 +75,34 @@ class Workspace:
         tag = hashlib.sha1(self.source_dir.encode()).hexdigest()[:10]
         app = "".join(ch if ch.isalnum() else "_" for ch in application_id(spark))
         self.root = f"{shared_root(spark)}/deskpulse/{app}/{tag}"
-        self.database = f"deskpulse_{tag}"
+        self.streams = f"{shared_root(spark)}/deskpulse/streams/{tag}"
+        self.database = f"deskpulse_{app}_{tag}".lower()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/db'")
 
     def table_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
     def path(self, name: str) -> str:
-        """Folder for files that are not catalog tables (streams, checkpoints, CSV)."""
+        """Folder for files that are not catalog tables (such as CSV)."""
         return f"{self.root}/files/{name}"
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(name))
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table `name` with `df` and return the stored table.
+        """Write `df` to a new folder, point table `name` to it and return the stored table.
 
         Reading back the written table cuts the lineage, so later reports scan
         Parquet instead of recomputing the plan.
         """
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.table_name(name))
-        return self.spark.table(self.table_name(name))
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.drop(name)
+        self.spark.catalog.createTable(self.table_name(name), path=path, source="parquet")
+        return self.table(name)
 
     def drop(self, name: str) -> None:
+        """Forget table `name`; its files stay for results that read them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
 
     def table(self, name: str) -> DataFrame:

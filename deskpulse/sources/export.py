@@ -1,4 +1,4 @@
-"""Loading raw ticket exports and staging them as a replaceable table."""
+"""Loading raw ticket exports."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from pyspark.sql.window import Window
 from deskpulse.config import RAW_SCHEMA, RAW_TEXT_COLUMNS
 
 
-def load_incidents_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+def load_incidents_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Read CSV exports with a header into the 19 declared text columns.
 
     No type inference: every value stays text, and the text 'NULL' stays
     text.  Doubled quotes inside quoted values are read as one quote.
     Arrival order is recorded in `load_seq` (see `with_ingest_order`) and the
-    file of each line in `source_file`; files are taken in path order.  `multi_line` allows line breaks
-    inside quoted values but makes each file a single split.
+    file of each line in `source_file`; files are taken in path order.  Quoted values may hold
+    line breaks, which makes each file a single split; `multi_line=False` reads files without any in parallel.
     """
     reader = (
         spark.read.schema(RAW_SCHEMA)
@@ -56,27 +56,3 @@ def with_ingest_order(df: DataFrame) -> DataFrame:
         .withColumn("load_seq", (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long"))
         .select(*RAW_TEXT_COLUMNS, "source_file", "load_seq")
     )
-
-
-def stage_raw(raw: DataFrame, table: str, clean_table: str | None = None) -> DataFrame:
-    """Replace the staging table with `raw` and drop a stale clean table.
-
-    Rerunning never appends: the table is overwritten, and a clean table
-    built from an earlier load is dropped so no report reads stale rows.
-    Returns the staged table read back.
-    """
-    spark = raw.sparkSession
-    if clean_table:
-        spark.sql(f"DROP TABLE IF EXISTS {clean_table}")
-    raw.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
-
-
-def materialize_clean(clean: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Store the clean table once as Parquet at `path` and return the stored table.
-
-    Reports then scan the stored files instead of re-running the cleaning
-    plan.  An existing folder is replaced only with `replace=True`.
-    """
-    clean.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return clean.sparkSession.read.parquet(path)

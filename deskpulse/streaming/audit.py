@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import audit as audit_ops
 from deskpulse.operators.joins import small_side
-from deskpulse.streaming.tables import BUCKET, KeyedTable
+from deskpulse.streaming.tables import KeyedTable, has_rows_written
 
+BUCKET = "_bucket"
 FINISHED = ("Resolved", "Closed")
 
 
-def audit_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Audit events arriving as Parquet files in `folder` (optionally only files matching `glob`)."""
+def audit_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Audit events arriving as Parquet files in `folder`, which may be a pattern."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -48,38 +46,32 @@ def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str, buc
     bucket = F.pmod(F.xxhash64("audit_id"), F.lit(buckets)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = audit_ops.dedup_events(batch).withColumn(BUCKET, bucket)
-        if _exists(spark, table_path):
+        first = audit_ops.dedup_events(batch).withColumn(BUCKET, bucket).persist()
+        new = first
+        if has_rows_written(spark, table_path):
             # At most `buckets` values.
             touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
             seen = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched)).select("audit_id")
             seen = seen.join(small_side(first.select("audit_id")), "audit_id", "left_semi")
-            first = first.join(seen, "audit_id", "left_anti")
-        first.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
+            new = first.join(seen, "audit_id", "left_anti")
+        new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
+        first.unpersist()
 
     _run(events.writeStream.foreachBatch(apply), checkpoint)
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+def read_ingested(spark: SparkSession, table_path: str, schema) -> DataFrame:
     """The ingested event table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    return spark.read.schema(schema).parquet(table_path).drop(BUCKET)
 
 
 def _upsert_writer(stream: DataFrame, table: KeyedTable):
-    return stream.writeStream.outputMode("update").foreachBatch(lambda df, _id: table.upsert(df))
+    return stream.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
 def stream_current_state(events: DataFrame, table: KeyedTable, checkpoint: str) -> None:
     """Per ticket: the last state event (by changed_at, then audit_id) and the number of state events."""
-    st = events.dropDuplicates(["audit_id"]).filter(F.col("field_name") == "state")
+    st = events.filter(F.col("field_name") == "state").dropDuplicates(["audit_id"])
     agg = st.groupBy("sys_id").agg(
         F.max(F.struct("changed_at", "audit_id", "new_value")).alias("_last"),
         F.count(F.lit(1)).alias("events"),
@@ -95,7 +87,7 @@ def stream_current_state(events: DataFrame, table: KeyedTable, checkpoint: str)
 
 def stream_hourly_state_changes(events: DataFrame, table: KeyedTable, checkpoint: str) -> None:
     """State changes per UTC hour window of changed_at and target state; late events update their window."""
-    st = events.dropDuplicates(["audit_id"]).filter(F.col("field_name") == "state")
+    st = events.filter(F.col("field_name") == "state").dropDuplicates(["audit_id"])
     # Tumbling windows are aligned to the epoch, so one-hour windows are UTC hours.
     out = st.groupBy(F.window("changed_at", "1 hour"), "new_value").agg(
         F.count(F.lit(1)).cast("long").alias("changes")
@@ -104,12 +96,14 @@ def stream_hourly_state_changes(events: DataFrame, table: KeyedTable, checkpoint
 
 
 def ticket_status(events: DataFrame) -> DataFrame:
-    """Streaming per-ticket status: last state event, last team event, first state time, first resolution."""
-    ev = events.dropDuplicates(["audit_id"])
+    """Streaming per-ticket status: last state event, last team event, first state time, first resolution.
+
+    All are greatest or smallest values, which re-deliveries cannot change.
+    """
     is_state = F.col("field_name") == "state"
     is_team = F.col("field_name") == "assignment_group"
     order = F.struct("changed_at", "audit_id", "new_value")
-    return ev.groupBy("sys_id").agg(
+    return events.groupBy("sys_id").agg(
         F.max(F.when(is_state, order)).alias("_last_state"),
         F.max(F.when(is_team, order)).alias("_last_team"),
         F.min(F.when(is_state, F.col("changed_at"))).alias("first_state_at"),
@@ -125,16 +119,9 @@ def ticket_status(events: DataFrame) -> DataFrame:
     )
 
 
-def stream_ticket_status(events: DataFrame, status: KeyedTable, checkpoint: str,
-                         backlog: KeyedTable | None = None) -> None:
-    """Keep the per-ticket status table, and optionally the team backlog table, up to date."""
-
-    def apply(batch: DataFrame, _id: int) -> None:
-        status.upsert(batch)
-        if backlog is not None:
-            backlog.replace(team_backlog(status.read()))
-
-    _run(ticket_status(events).writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+def stream_ticket_status(events: DataFrame, status: KeyedTable, checkpoint: str) -> None:
+    """Keep the per-ticket status table up to date."""
+    _run(_upsert_writer(ticket_status(events), status), checkpoint)
 
 
 def team_backlog(status: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The table keeps, per ticket, its latest version (see operators.deltas) with
 the version's order key.  Each micro-batch picks the latest version per key
-within the batch and merges it with the stored row by keeping the greater
-order key.  That merge is a maximum, so replaying a batch after a restart,
+within the batch and adds it; reading takes the row with the greatest order
+key (a KeyedTable ordered by `_version`).  That merge is a maximum, so replaying a batch after a restart,
 or a row delivered twice, changes nothing.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import CLEAN_COLUMNS, DEFAULT_CONFIG, RAW_TEXT_COLUMNS, CleaningConfig
 from deskpulse.operators import deltas as delta_ops
 from deskpulse.operators.cleaning import normalize_fields, recalc_sla
-from deskpulse.streaming.tables import BUCKET, KeyedTable
+from deskpulse.streaming.tables import KeyedTable
 
 
 def _cleaned(latest: DataFrame, config: CleaningConfig) -> DataFrame:
@@ -31,15 +31,15 @@ def seed_from_export(export: DataFrame, table: KeyedTable, config: CleaningConfi
         + ", sys_updated_on string, batch_no bigint, load_seq bigint"
     )
     latest = delta_ops.latest_versions(delta_ops.versions(export, empty_delta))
-    table.replace(_cleaned(latest, config))
+    table.upsert(_cleaned(latest, config), -1)
 
 
-def merge_batch(batch: DataFrame, table: KeyedTable, config: CleaningConfig = DEFAULT_CONFIG) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, table: KeyedTable, config: CleaningConfig = DEFAULT_CONFIG) -> None:
     """Merge one micro-batch of delta rows into the table, keeping the later version per key."""
     spark = batch.sparkSession
     no_export = spark.createDataFrame([], batch.schema).select(*RAW_TEXT_COLUMNS, "load_seq")
     latest = delta_ops.latest_versions(delta_ops.versions(no_export, batch))
-    table.upsert(_cleaned(latest, config), keep_greater="_version")
+    table.upsert(_cleaned(latest, config), batch_id)
 
 
 def stream_incident_deltas(deltas: DataFrame, table: KeyedTable, checkpoint: str,
@@ -54,7 +54,7 @@ def stream_incident_deltas(deltas: DataFrame, table: KeyedTable, checkpoint: str
         if batch_log:
             checks = delta_ops.batch_checks(df).withColumn("micro_batch", F.lit(batch_id).cast("long"))
             checks.write.mode("append").parquet(batch_log)
-        merge_batch(df, table, config)
+        merge_batch(df, batch_id, table, config)
 
     writer = deltas.writeStream.foreachBatch(apply)
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -65,4 +65,4 @@ def read_clean(table: KeyedTable) -> DataFrame:
     return table.read().select(*CLEAN_COLUMNS)
 
 
-__all__ = ["BUCKET", "merge_batch", "read_clean", "seed_from_export", "stream_incident_deltas"]
+__all__ = ["merge_batch", "read_clean", "seed_from_export", "stream_incident_deltas"]

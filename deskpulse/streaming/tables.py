@@ -1,93 +1,53 @@
 """Keyed Parquet tables that streaming jobs upsert into, micro-batch by micro-batch.
 
-Rows are spread over a fixed number of hash buckets of the key, stored as
-Parquet partitions.  An upsert rewrites only the buckets its rows touch
-(dynamic partition overwrite), replacing each touched key's row with the new
-one.  Updates carry absolute values (the new state of a key, not a change),
-so applying the same micro-batch twice leaves the table as it was: a
-restarted query that replays its last batch does no harm.
+An upsert appends its rows with the number of its micro-batch, and reading
+takes the latest row of each key.  Nothing stored is ever rewritten or
+removed, so a crash in the middle of a write loses nothing, and a batch costs
+as much as its own rows.  Updates carry absolute values (the new state of a
+key, not a change), so a restarted query that replays its last batch does no
+harm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+WRITTEN = "_written"
+
+
+def has_rows_written(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a Parquet table; errors other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, bucketed by a hash of the key."""
+    """A Parquet table of which each key's row with the greatest `order` counts, by default the one written last."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: str = WRITTEN):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.buckets = buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        self.order = order
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return has_rows_written(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Stored rows of the keys in `keys`, reading only the buckets those keys fall in."""
-        tagged = keys.select(*self.key).withColumn(BUCKET, self.bucket_of())
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-        stored = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-        return stored.join(tagged.select(*self.key), self.key, "left_semi").drop(BUCKET)
-
-    def upsert(self, updates: DataFrame, keep_greater: str | None = None) -> None:
-        """Write `updates` (one row per key) into the table.
-
-        Without `keep_greater`, an update replaces the stored row of its key.
-        With it, the row with the greater value of that column wins, so an
-        older update never overwrites a newer stored row.
-        """
-        new = updates.withColumn(BUCKET, self.bucket_of())
-        if self.exists():
-            # One value per bucket at most, so this list is bounded by the bucket count.
-            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            old = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            if keep_greater:
-                both = old.unionByName(new.select(*old.columns))
-                merged = both.groupBy(*self.key).agg(
-                    F.max_by(F.struct(*both.columns), keep_greater).alias("_row")
-                ).select("_row.*")
-            else:
-                kept = old.join(new.select(*self.key), self.key, "left_anti")
-                merged = kept.unionByName(new.select(*old.columns))
-        else:
-            merged = new
-        # Cut the lineage to the table's own files before overwriting them.
-        merged = merged.checkpoint(eager=True)
-        (
-            self._clustered(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole table."""
-        tagged = rows.withColumn(BUCKET, self.bucket_of())
-        self._clustered(tagged).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-
-    @staticmethod
-    def _clustered(df: DataFrame) -> DataFrame:
-        """Group rows of a bucket into few write tasks; adaptive execution splits a large bucket
-        over several tasks and merges small ones, so each bucket gets few, well-sized files."""
-        return df.hint("rebalance", BUCKET)
+        """One row per key.  Each task first reduces its own rows, so keys with many updates shuffle few."""
+        rows = self.spark.read.parquet(self.path)
+        latest = F.max_by(F.struct(*[c for c in rows.columns if c != WRITTEN]), self.order)
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.key]).agg(latest.alias("_row")).select("_row.*")
+
+    def upsert(self, updates: DataFrame, batch: int) -> None:
+        """Add `updates`, one row per key, of micro-batch number `batch`."""
+        updates.withColumn(WRITTEN, F.lit(batch).cast("long")).write.mode("append").parquet(self.path)

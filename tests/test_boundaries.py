@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from deskpulse.functions import hours_from_ms, lenient_double, lenient_long, parse_ticket_time, pct_1dp
+from deskpulse.functions import hours_from_us, lenient_double, lenient_long, parse_ticket_time, pct_1dp
 from deskpulse.operators import cleaning, profiling, reports
 from deskpulse.operators.reports import risk_tier
 from tests.rows import export_rows
@@ -64,7 +64,7 @@ def test_rates_round_halves_away_from_zero(spark):
 def test_hours_rounding(spark):
     ms = [14_400_000, 14_401_000, 18_000, 17_999, -18_000, -3_600_000 * 2]
     df = spark.createDataFrame([(m,) for m in ms], "ms long")
-    assert [r[0] for r in df.select(hours_from_ms(F.col("ms"))).collect()] == [4.0, 4.0, 0.01, 0.0, -0.01, -2.0]
+    assert [r[0] for r in df.select(hours_from_us(F.col("ms"))).collect()] == [4.0, 4.0, 0.01, 0.0, -0.01, -2.0]
 
 
 def test_exactly_on_target_is_not_a_breach(spark):

@@ -58,8 +58,8 @@ def test_audit_streams_survive_restart(spark, scratch):
     ev = _events()
     land = f"{scratch}/landing"
     events_path = f"{scratch}/events"
-    current = KeyedTable(spark, f"{scratch}/current", ["sys_id"], buckets=4)
-    hourly = KeyedTable(spark, f"{scratch}/hourly", ["window_start", "new_value"], buckets=4)
+    current = KeyedTable(spark, f"{scratch}/current", ["sys_id"])
+    hourly = KeyedTable(spark, f"{scratch}/hourly", ["window_start", "new_value"])
 
     def run():
         src = stream_ops.audit_stream(spark, land, schema, files_per_batch=1)
@@ -90,7 +90,8 @@ def test_audit_streams_survive_restart(spark, scratch):
     ok, why = same_rows(current.read().select("sys_id", "state", "as_of", "events").collect(), want.collect())
     assert ok, why
     hours = {(r.window_start, r.new_value): r.changes for r in hourly.read().collect()}
-    assert sum(hours.values()) == st.count()
+    wanted = st.groupBy(F.date_trunc("hour", "changed_at").alias("hour"), "new_value").count()
+    assert hours == {(r.hour, r.new_value): r["count"] for r in wanted.collect()}
 
 
 def test_delta_stream_matches_batch_merge(spark, scratch):
@@ -121,7 +122,7 @@ def test_delta_stream_matches_batch_merge(spark, scratch):
          dict(sys_id="C", state="on hold", sys_updated_on=None, batch_no=3, load_seq=7)],
     ]
     land = f"{scratch}/deltas"
-    table = KeyedTable(spark, f"{scratch}/clean", ["sys_id"], buckets=4)
+    table = KeyedTable(spark, f"{scratch}/clean", ["sys_id"], order="_version")
     delta_stream.seed_from_export(export, table)
     schema = delta(batches[0]).schema
 
@@ -154,15 +155,14 @@ def test_ticket_status_and_backlog_survive_restart(spark, scratch):
     moved = (11, "T2", "assignment_group", None, "Network Operations", t + 250 * m, "bob", t + 251 * m)
     ev = _events() + [moved]
     land = f"{scratch}/landing"
-    status = KeyedTable(spark, f"{scratch}/status", ["sys_id"], buckets=4)
-    backlog = KeyedTable(spark, f"{scratch}/backlog", ["team"], buckets=1)
+    status = KeyedTable(spark, f"{scratch}/status", ["sys_id"])
 
     def run():
         stream_ops.stream_ticket_status(stream_ops.audit_stream(spark, land, schema, files_per_batch=1), status,
-                                        f"{scratch}/ck_status", backlog)
+                                        f"{scratch}/ck_status")
 
     def counts():
-        return {r.team: r.open_tickets for r in backlog.read().collect()}
+        return {r.team: r.open_tickets for r in stream_ops.team_backlog(status.read()).collect()}
 
     _land(spark, ev[:5], land, 1)
     _land(spark, ev[5:8], land, 2)
@@ -176,5 +176,3 @@ def test_ticket_status_and_backlog_survive_restart(spark, scratch):
     ok, why = same_rows(status.read().select(*want.columns).collect(), want.collect())
     assert ok, why
     assert counts() == {"Network Operations": 1}
-    ok, why = same_rows(backlog.read().collect(), stream_ops.team_backlog(want).collect())
-    assert ok, why
