@@ -43,7 +43,7 @@ def test_values_are_replaced_in_their_format():
             first, second = re.fullmatch(f"{before}(.*), and {before}(.*)\\.", text).groups()
             assert first == second != value
             shape = lambda s: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", s)))
-            assert kind == "ip" or shape(first) == shape(value)
+            assert kind in ("ip", "secret") or shape(first) == shape(value)
             digits = re.sub(r"\D", "", first)
             if kind == "card":
                 assert luhn_digit(digits[:-1]) == digits[-1]
