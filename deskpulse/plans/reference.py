@@ -1,16 +1,15 @@
 """Reference SQL for the jobs, written for DuckDB over the tables as views.
 
-Each query of the pipeline has a `.sql` file in `sql/` that states, in plain
-SQL, what the Spark job computes; tests run both and compare.  A file may
-name shared relations on a `-- uses:` line (`firsts`, `clean`, `events`); they
-are prepended as common table expressions.  Four macros keep the exact
+A `.sql` file in `sql/` states in plain SQL what a Spark job computes; tests
+run both and compare.  A file may name shared relations on a `-- uses:` line.
+`firsts`, `events` and `versions` are prepended as common table expressions;
+`clean` is a view of the stored clean table, which the caller provides.  Three macros keep the exact
 rounding and date rules in one place:
 
   {{ts:x}}       parse ticket date text x to a TIMESTAMP, NULL when it does not parse
   {{pct1:b,n}}   100 * b / n rounded to 1 decimal, halves away from zero
   {{pct2:b,n}}   the same to 2 decimals
   {{mean1:x}}    aggregate: exact mean of x rounded to 1 decimal, halves away from zero
-  {{rows:q}}     the number of rows query q returns
 """
 
 from __future__ import annotations
@@ -76,8 +75,6 @@ def _expand(sql: str) -> str:
             return _pct(args[0], args[1], 100)
         if name == "mean1":
             return _mean1(args[0])
-        if name == "rows":
-            return f"(SELECT count(*) FROM (\n{reference_sql(args[0])}\n))"
         raise ValueError(f"unknown macro {name}")
 
     return _MACRO.sub(one, sql)
@@ -93,23 +90,17 @@ def _uses(sql: str) -> list[str]:
     return [u.strip() for u in m.group(1).split(",")] if m else []
 
 
-# Shared relation name -> file that defines it.
-_RELATIONS = {
-    "clean": "clean_incidents",
-    "firsts": "firsts",
-    "events": "events",
-    "versions": "versions",
-    "quarantine": "quarantine_rejects",
-}
+# The view that callers provide.
+CLEAN = "clean"
 # Files that define shared relations only and are not queries themselves.
 _HELPERS = {"firsts", "events", "versions"}
 
 
 def _ctes(name: str, seen: dict[str, str]) -> None:
     for dep in _uses(_body(name)):
-        if dep not in seen:
-            _ctes(_RELATIONS[dep], seen)
-            seen[dep] = _expand(_body(_RELATIONS[dep]))
+        if dep not in seen and dep != CLEAN:
+            _ctes(dep, seen)
+            seen[dep] = _expand(_body(dep))
 
 
 def reference_sql(name: str) -> str:
@@ -126,6 +117,7 @@ def reference_sql(name: str) -> str:
     return f"WITH {defs}\n{code}"
 
 
-def available() -> list[str]:
-    """Names of queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _HELPERS)
+def available(with_clean: bool = True) -> list[str]:
+    """Names of queries that have reference SQL; `with_clean` adds those that read the view `clean`."""
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _HELPERS)
+    return [name for name in names if with_clean or CLEAN not in _uses(_body(name))]

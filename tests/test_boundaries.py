@@ -62,9 +62,9 @@ def test_rates_round_halves_away_from_zero(spark):
 
 
 def test_hours_rounding(spark):
-    ms = [14_400_000, 14_401_000, 18_000, 17_999, -18_000, -3_600_000 * 2]
-    df = spark.createDataFrame([(m,) for m in ms], "ms long")
-    assert [r[0] for r in df.select(hours_from_us(F.col("ms"))).collect()] == [4.0, 4.0, 0.01, 0.0, -0.01, -2.0]
+    us = [14_400_000_000, 14_401_000_000, 18_000_000, 17_999_999, -18_000_000, -3_600_000_000 * 2]
+    df = spark.createDataFrame([(m,) for m in us], "us long")
+    assert [r[0] for r in df.select(hours_from_us(F.col("us"))).collect()] == [4.0, 4.0, 0.01, 0.0, -0.01, -2.0]
 
 
 def test_exactly_on_target_is_not_a_breach(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deskpulse.operators import cleaning, profiling, reports
+from deskpulse.operators import cleaning, profiling, quality, reports
 from tests.rows import export_rows
 
 # Made-up tickets: each row exercises one cleaning rule.
@@ -117,3 +117,35 @@ def test_reports(clean):
     assert reports.breach_by_team(clean).count() == 0
     assert reports.top_breaching_assignees(clean).count() == 0
     assert reports.breach_heatmap(clean).count() == 0
+
+
+def test_quarantine(raw):
+    assert {r.load_seq: r.reason for r in quality.quarantine_rejects(raw).collect()} == {
+        2: "duplicate", 3: "blank_key", 12: "bad_opened_at",
+        **{n: "bad_resolved_at" for n in (8, 9)},
+        **{n: "unknown_label" for n in (1, 4, 5, 6, 7, 10, 11, 13)},
+    }
+
+
+def test_date_edges(spark):
+    """A line break after a date spoils it, and half a millisecond over the target is a breach."""
+    same = dict(opened_at="2024-01-10 08:00:00", priority="P1", state="Closed", sla_breached="No")
+    rows = [dict(same, sys_id="a", resolved_at="2024-01-10 13:00:00\n"), dict(same, sys_id="b", resolved_at="2024-01-10 12:00:00.0005"),
+            dict(same, sys_id="c", resolved_at="2024-01-10 12:00:00")]
+    found = cleaning.clean_incidents(export_rows(spark, rows)).collect()
+    assert {r.sys_id: (r.calc_resolution_hrs, r.sla_breached_recalc) for r in found} == {"a": (None, "No"), "b": (4.0, "Yes"), "c": (4.0, "No")}
+
+
+def test_ranked_reports(spark):
+    """Made-up tickets: amy breaches 2 of 3, bob and cy 1 of 2, di has one ticket only."""
+    tickets = [("amy", "network", "P1", 5), ("amy", "network", "P1", 6), ("amy", "network", "P1", 1), ("bob", "network", "P2", 9),
+               ("bob", "software", "P2", 1), ("cy", "software", "P2", 10), ("cy", "software", "P2", 2), ("di", "hardware", "P1", 5)]
+    clean = cleaning.clean_incidents(export_rows(spark, [
+        dict(sys_id=str(i), assigned_to=who, assignment_group="dba", category=kind, priority=p, state="Closed",
+             opened_at="2024-01-10 08:00:00", resolved_at=f"2024-01-10 {8 + hours:02d}:00:00")
+        for i, (who, kind, p, hours) in enumerate(tickets)]))
+    assert [(r.breach_rank, r.assigned_to, r.total_assigned, r.breached, r.avg_hrs, r.breach_rate_pct)
+            for r in reports.top_breaching_assignees(clean, min_tickets=2).collect()] == [
+        (1, "amy", 3, 2, 4.0, 66.7), (2, "bob", 2, 1, 5.0, 50.0), (2, "cy", 2, 1, 6.0, 50.0)]
+    assert [tuple(r) for r in reports.breach_heatmap(clean, min_tickets=3).collect()] == [
+        ("Network", "1 - Critical", 3, 2, 66.7, "HIGH RISK"), ("Software", "2 - High", 3, 1, 33.3, "LOW RISK")]
