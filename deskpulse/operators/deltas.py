@@ -67,9 +67,11 @@ def merge_incident_deltas(export: DataFrame, delta: DataFrame, config: CleaningC
 
 
 def _version_bucket() -> Column:
-    """Coarse, order-preserving part of `_version`: the hour of the source time, -1 without one."""
+    """Coarse, order-preserving part of `_version`: the hour of the source time, or, without one,
+    the batch and a run of 100,000 arrivals, below all hours."""
     hour = F.floor(F.unix_micros(F.col("_version.time").cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
-    return F.when(F.col("_version.has_time"), hour).otherwise(F.lit(-1).cast("long"))
+    arrivals = F.col("_version.batch") * F.lit(2**40) + F.floor(F.col("_version.arrival") / F.lit(100_000)) - F.lit(2**62)
+    return F.when(F.col("_version.has_time"), hour).otherwise(arrivals.cast("long"))
 
 
 def ticket_version_history(export: DataFrame, delta: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
