@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
@@ -167,6 +168,20 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int, end_
     return split.select("_doc.*", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
 
 
+def _number_in_task(length: str) -> Column:
+    """How many earlier rows of the same task have the same length; the rows themselves stay where they are."""
+
+    @F.pandas_udf("long")
+    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen: dict[int, int] = defaultdict(int)
+        for lengths in batches:
+            yield lengths.groupby(lengths, dropna=False).cumcount() + lengths.map(lambda n: seen[n]).astype("int64")
+            for n, count in lengths.value_counts().items():
+                seen[n] += count
+
+    return number.asNondeterministic()(length)
+
+
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Place every row of `pieces` in a sequence of at most `capacity` tokens.
 
@@ -178,12 +193,11 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     spark = pieces.sparkSession
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = stored(
-        pieces.select(
-            F.struct(*kept).alias("_piece"), F.col(length).cast("long").alias("_n"),
-            F.monotonically_increasing_id().alias("_row"),
+        pieces.select(F.struct(*kept).alias("_piece"), F.col(length).cast("long").alias("_n")).select(
+            "_piece", "_n", F.spark_partition_id().alias("_part"), _number_in_task("_n").alias("_rank")
         ),
         "pieces",
-    ).withColumn("_part", F.shiftright("_row", 33))
+    )
     per_part = rows.groupBy("_n", "_part").agg(F.count(F.lit(1)).alias("_count"))
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for n, count in per_part.groupBy("_n").agg(F.sum("_count")).collect():  # at most `capacity` rows
@@ -194,8 +208,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
     earlier = Window.partitionBy("_n").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_part.select("_n", "_part", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_base"))
-    within = F.row_number().over(Window.partitionBy("_n", "_part").orderBy("_row"))
-    ranked = rows.withColumn("_rank", within - 1).join(bases, ["_n", "_part"])
+    # Stored, so that Spark knows its size and shuffles the pieces only if it is too large to broadcast.
+    ranked = rows.join(stored(bases, "piece-numbers"), ["_n", "_part"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(n: pd.Series, rank: pd.Series) -> pd.DataFrame:
