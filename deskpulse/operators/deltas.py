@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 from deskpulse.config import CLEAN_COLUMNS, DEFAULT_CONFIG, RAW_TEXT_COLUMNS, CleaningConfig
 from deskpulse.functions import blank, fold_lower, lookup_label
 from deskpulse.operators.cleaning import normalize_fields, recalc_sla
-from deskpulse.operators.joins import small_side
 from deskpulse.operators.sequences import is_last, with_position, with_previous
 
 SOURCE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
@@ -116,15 +115,14 @@ def delta_batch_audit(delta: DataFrame, export: DataFrame) -> DataFrame:
         F.count_distinct(F.when(key_ok, F.col("sys_id"))).cast("long").alias("keys"),
         F.count_distinct(content).cast("long").alias("_distinct_rows"),
     )
-    # Latest time per batch from a light two-column aggregate (one row per
-    # batch), so checking its size does not repeat the distinct counts above;
-    # broadcasting it keeps a batch holding most rows from skewing a shuffle.
+    # One row per batch, from two columns only: adaptive execution broadcasts
+    # it, so a batch holding most rows does not skew the join.
     latest = delta.groupBy("batch_no").agg(F.max(t).alias("_max_time"))
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     limits = latest.select("batch_no", F.max("_max_time").over(earlier).alias("_earlier_max"))
     late = (
         delta.select("batch_no", t.alias("_t"))
-        .join(small_side(limits), "batch_no")
+        .join(limits, "batch_no")
         .groupBy("batch_no")
         .agg(F.count_if(F.col("_t") < F.col("_earlier_max")).cast("long").alias("late_rows"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_TARGET_HOURS, UNKNOWN
 from deskpulse.functions import breach_count, fold_lower, fold_upper, pct_1dp
-from deskpulse.operators.joins import small_side
 from deskpulse.operators.reports import finished
 
 AMBIGUOUS = "Ambiguous"
@@ -19,7 +18,7 @@ def roster_teams(roster: DataFrame, groups: DataFrame) -> DataFrame:
     by_name = roster.groupBy("display_name").agg(
         F.count(F.lit(1)).alias("_matches"), F.min("group_id").alias("group_id")
     )
-    names = small_side(groups.select("group_id", "group_name"))
+    names = groups.select("group_id", "group_name")
     return by_name.join(names, "group_id", "left").select(
         "display_name",
         F.when(F.col("_matches") > 1, F.lit(AMBIGUOUS)).otherwise(F.col("group_name")).alias("roster_team"),
@@ -28,9 +27,7 @@ def roster_teams(roster: DataFrame, groups: DataFrame) -> DataFrame:
 
 def with_roster_team(clean: DataFrame, roster: DataFrame, groups: DataFrame) -> DataFrame:
     """Add `roster_team`: the assignee's roster team, 'Ambiguous', or 'Unmatched'."""
-    teams = small_side(
-        roster_teams(roster, groups).select(F.col("display_name").alias("_name"), F.col("roster_team").alias("_team"))
-    )
+    teams = roster_teams(roster, groups).select(F.col("display_name").alias("_name"), F.col("roster_team").alias("_team"))
     joined = clean.join(teams, F.col("assigned_to") == F.col("_name"), "left")
     team = F.when(F.col("_name").isNull(), F.lit(UNMATCHED)).otherwise(F.col("_team"))
     return joined.withColumn("roster_team", team).drop("_name", "_team")
@@ -59,9 +56,7 @@ def team_mismatch_report(clean: DataFrame, roster: DataFrame, groups: DataFrame)
 
 def breach_by_region(clean: DataFrame, groups: DataFrame) -> DataFrame:
     """Breach rate of finished tickets per support region of the ticket's team (NULL when unknown)."""
-    regions = small_side(
-        groups.groupBy("group_name").agg(F.min_by("region", "group_id").alias("region"))
-    )
+    regions = groups.groupBy("group_name").agg(F.min_by("region", "group_id").alias("region"))
     src = finished(clean).join(regions, F.col("assignment_group") == F.col("group_name"), "left")
     out = src.groupBy("region").agg(F.count(F.lit(1)).cast("long").alias("total"), breach_count().alias("breached"))
     return out.withColumn("breach_rate_pct", pct_1dp(F.col("breached"), F.col("total"))).orderBy(
@@ -94,16 +89,13 @@ def normalize_labels_by_table(firsts: DataFrame, aliases: DataFrame, policy: Dat
             .groupBy(folder("spelling").alias("_spelling"))
             .agg(F.min_by("label", "alias_id").alias("_label"))
         )
-        vocab = small_side(vocab)
         out = (
             out.withColumn("_folded", folder(field))
             .join(vocab, F.col("_folded") == F.col("_spelling"), "left")
             .withColumn(field, F.coalesce(F.col("_label"), F.lit(default).cast("string")))
             .drop("_folded", "_spelling", "_label")
         )
-    targets = small_side(
-        policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
-    )
+    targets = policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
     out = out.join(targets, F.col("priority") == F.col("_p"), "left").withColumn(
         "sla_target_hrs", F.coalesce(F.col("_t"), F.lit(DEFAULT_TARGET_HOURS)).cast("long")
     )
@@ -120,9 +112,7 @@ def breach_by_policy_target(clean: DataFrame, policy: DataFrame) -> DataFrame:
     """
     from deskpulse.functions import elapsed_us, parse_ticket_time
 
-    targets = small_side(
-        policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
-    )
+    targets = policy.groupBy(F.col("priority").alias("_p")).agg(F.min_by("target_hrs", "policy_id").alias("_t"))
     src = finished(clean).join(targets, F.col("priority") == F.col("_p"), "left")
     target = F.coalesce(F.col("_t"), F.lit(DEFAULT_TARGET_HOURS)).cast("long")
     both = F.col("opened_at").isNotNull() & F.col("resolved_at").isNotNull()

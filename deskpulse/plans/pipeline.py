@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from deskpulse.operators import profiling, reports
+from deskpulse.operators import cleaning, profiling, reports
 from deskpulse.plans import core
 from deskpulse.plans.workspace import Workspace
 from deskpulse.sources import export_report_csv as write_csv
-from deskpulse.sources import read_report_csv
+from deskpulse.sources import load_incidents_csv, read_report_csv
 
 # Audits of the staged export, in run order.
 AUDITS = (
@@ -36,20 +38,70 @@ REPORTS = (
 )
 
 
+def _run(ws: Workspace, staged: DataFrame, clean_table: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Store the audits of the staged rows, then the clean table, then its check and reports."""
+
+    def keep(name: str, result: DataFrame) -> DataFrame:
+        return ws.save(result.coalesce(1), name)  # a few rows, in one file to keep their order
+
+    results = {name: keep(name, audit(staged)) for name, audit in AUDITS}
+    clean = clean_table()
+    results["verify_clean"] = keep("verify_clean", profiling.verify_clean(clean))
+    return results | {name: keep(name, report(clean)) for name, report in REPORTS}
+
+
 def run_pipeline(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Load, profile, clean, verify and report, in that order.
+    """Load, profile, clean, verify and report, in that order; return the 16 stored results by name."""
+    staged = core.load_incident_export(spark, source_dir)
+    return _run(
+        Workspace(spark, source_dir), staged, lambda: core.build_clean(spark, source_dir, rebuild=True, raw=staged)
+    )
+
+
+def run_csv_pipeline(spark: SparkSession, csv_path: str) -> dict[str, DataFrame]:
+    """Like `run_pipeline`, from a CSV export or a folder of them; empty fields are NULL."""
+    ws = Workspace(spark, csv_path)
+    staged = ws.save(load_incidents_csv(spark, csv_path), core.RAW_TABLE)
+    return _run(ws, staged, lambda: ws.save(cleaning.clean_incidents(staged), core.CLEAN_TABLE))
+
+
+def save_results(results: dict[str, DataFrame], folder: str, replace: bool = False) -> dict[str, str]:
+    """Write every result as CSV into its own folder below `folder`; return name -> folder."""
+    written = {name: f"{folder.rstrip('/')}/{name}" for name in results}
+    for name, path in written.items():
+        write_csv(results[name], path, replace=replace)
+    return written
+
+
+def csv_export_to_saved_results(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Run the job from CSV exports, save each result as CSV and read the files back.
 
-    The staged table is written before any audit reads it and the clean table
-    before any report reads it; every result is returned by name.
+    One row per field: result, line (from 1), field, and its value as
+    text_value or number_value, whichever the column's type calls for.
     """
-    staged = core.load_incident_export(spark, source_dir)
-    results: dict[str, DataFrame] = {name: fn(staged) for name, fn in AUDITS}
-    clean = core.build_clean(spark, source_dir, rebuild=True, raw=staged)
-    results["clean_incidents"] = clean
-    results["verify_clean"] = profiling.verify_clean(clean)
-    for name, fn in REPORTS:
-        results[name] = fn(clean)
-    return results
+    results = run_csv_pipeline(spark, csv_path)
+    out = None
+    for name, path in save_results(results, Workspace(spark, csv_path).path("results"), replace=True).items():
+        fields = [
+            F.struct(
+                F.lit(column).alias("field"),
+                (F.col(column) if kind == "string" else F.lit(None).cast("string")).alias("text_value"),
+                (F.lit(None) if kind == "string" else F.col(column)).cast("double").alias("number_value"),
+            )
+            for column, kind in results[name].dtypes
+        ]
+        lines = _numbered(read_report_csv(spark, path)).select("line", F.inline(F.array(*fields)))
+        lines = lines.select(F.lit(name).alias("result"), "line", "field", "text_value", "number_value")
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def _numbered(report: DataFrame) -> DataFrame:
+    """Add `line`, from 1.  A report is a small aggregate in one file, so one task can number it."""
+    order = Window.orderBy("_file", "_position")
+    return report.withColumn("_position", F.monotonically_increasing_id()).withColumn(
+        "line", F.row_number().over(order).cast("long")
+    )
 
 
 def sla_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +110,6 @@ def sla_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("output"), "row_count")
         for name, df in results.items()
-        if name != "clean_incidents"
     ]
     out = counts[0]
     for c in counts[1:]:
@@ -90,12 +141,6 @@ def export_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
         back = read_report_csv(spark, path)
         cols = [c for c in back.columns if c != "_file"]
         joined = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
-        seq = back.withColumn("_pos", F.monotonically_increasing_id())
-        # A report is a small aggregate in one file, so numbering its lines in one task is bounded.
-        lines = seq.select(
-            F.lit(name).alias("report"),
-            F.row_number().over(Window.orderBy("_file", "_pos")).cast("long").alias("line"),
-            joined.alias("values"),
-        )
+        lines = _numbered(back).select(F.lit(name).alias("report"), "line", joined.alias("values"))
         out = lines if out is None else out.unionByName(lines)
     return out

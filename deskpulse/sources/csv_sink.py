@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def plain_number(column: str) -> Column:
+    """A floating-point column as text without exponent or trailing zeros: 100, 0.5, 12345678."""
+    value = F.col(column)
+    plain = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when(plain.try_cast("double") == value, plain).otherwise(value.cast("string"))
+
+
 def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None = None, replace: bool = False) -> None:
     """Write one report as CSV with a header into folder `path`.
 
@@ -13,13 +20,15 @@ def export_report_csv(report: DataFrame, path: str, order_by: list[str] | None =
     caller's own run created); otherwise writing into it fails.
 
     Reports are small aggregates, so one file per report is written.  Values
-    keep their leading and trailing spaces, commas and quotes.  When
-    `order_by` is given the file rows follow that order; a hidden `_line`
-    column keeps the position for readers that need it.
+    keep their leading and trailing spaces, commas, quotes and line breaks;
+    numbers are written in plain decimal form.  The file's rows follow
+    `order_by`, or else the order of the report.
     """
     out = report
     if order_by:
         out = report.orderBy(*order_by)
+    floating = [name for name, kind in report.dtypes if kind in ("double", "float")]
+    out = out.withColumns({name: plain_number(name) for name in floating})
     (
         out.coalesce(1)
         .write.mode("overwrite" if replace else "errorifexists")
@@ -42,6 +51,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from deskpulse.config import RAW_SCHEMA, RAW_TEXT_COLUMNS
 
@@ -30,29 +29,14 @@ def load_incidents_csv(spark: SparkSession, path: str | list[str], multi_line: b
 
 
 def with_ingest_order(df: DataFrame) -> DataFrame:
-    """Add `source_file` and a dense BIGINT `load_seq` in arrival order.
-
-    Arrival order is file path, then position in the file.  Rows are numbered
-    without a global sort: each input split counts its rows (one small row
-    per split), a running sum over the splits in path and offset order gives
-    each split its first number, and every row adds its position within the
-    split.  The split table has one row per input split, so broadcasting it
-    is bounded by the number of splits, not by the data.  The scan is
-    checkpointed first so the row ids used twice are the same ids.
+    """Add `source_file` and `load_seq`, which sorts rows in arrival order.
+
+    Arrival order is file path, then position in the file.  `load_seq` is a
+    struct of path, split and row id, so no row is numbered across files and
+    the scan needs no sort, copy or join.  Row ids grow within a split.
     """
-    keyed = df.select(
-        *[F.col(c) for c in RAW_TEXT_COLUMNS],
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    ).checkpoint(eager=True)
-    splits = keyed.groupBy("source_file", "_block").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    before = Window.orderBy("source_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    return (
-        keyed.join(F.broadcast(splits.select("source_file", "_block", "_first", "_offset")), ["source_file", "_block"])
-        .withColumn("load_seq", (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long"))
-        .select(*RAW_TEXT_COLUMNS, "source_file", "load_seq")
+    path = F.col("_metadata.file_path")
+    order = F.struct(
+        path.alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")
     )
+    return df.select(*RAW_TEXT_COLUMNS, path.alias("source_file"), order.alias("load_seq"))

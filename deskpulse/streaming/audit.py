@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import audit as audit_ops
-from deskpulse.operators.joins import small_side
 from deskpulse.streaming.tables import KeyedTable, has_rows_written
 
 BUCKET = "_bucket"
@@ -52,7 +51,7 @@ def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str, buc
             # At most `buckets` values.
             touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
             seen = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched)).select("audit_id")
-            seen = seen.join(small_side(first.select("audit_id")), "audit_id", "left_semi")
+            seen = seen.join(first.select("audit_id"), "audit_id", "left_semi")
             new = first.join(seen, "audit_id", "left_anti")
         new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
         first.unpersist()
