@@ -2,15 +2,19 @@
 
 Fixed base rules reject very short and very repetitive texts.  Further rules
 compare a ratio with a cutoff, chosen per stratum (such as a language) from
-a list.  A cutoff may be used only if an exact binomial test on labelled
-good documents shows that it wrongly rejects fewer than an allowed share.
-Tests go from the loosest to the strictest cutoff of a rule and stop at the
-first failure, and their error level is divided among strata and rules, so
-all chosen cutoffs together hold with the stated confidence.
+a list.  Cutoffs may be used only if an exact binomial test on labelled good
+documents shows that together they wrongly reject fewer than an allowed share.
+Tests tighten all rules in turn, in a fixed order, and stop at the first
+failure, so only strata share the error level.  A small part of it is kept
+for tests of fewer rules, as one rule that misfires in a stratum would
+otherwise stop the others.  All chosen cutoffs hold with the stated confidence.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_FALSE_REJECTION = 0.05
 CONFIDENCE = 0.95
+#: Part of a stratum's error level for tests of all rules together; the smaller sets of rules share the rest.
+ALL_RULES_PART = 0.95
 
 #: Ratio of each rule, and its cutoffs from loosest to strictest; larger values are rejected.
 RULES: dict[str, tuple[str, tuple[float, ...]]] = {
@@ -89,6 +95,26 @@ def _chance_of_at_most(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, 1.0).otherwise(F.aggregate(F.sequence(F.lit(0).cast("long"), k), start, add, lambda a: a["total"]))
 
 
+def _tests() -> Column:
+    """Every test: its set of rules, the cutoff it adds, and how many cutoffs of each rule then hold."""
+    names = list(RULES)
+    sets = [chosen for size in range(len(names), 0, -1) for chosen in combinations(range(len(names)), size)]
+    tests = []
+    for number, chosen in enumerate(sets):
+        part = ALL_RULES_PART if number == 0 else (1 - ALL_RULES_PART) / (len(sets) - 1)
+        in_force = [0] * len(names)
+        for step in range(max(len(cutoffs) for _, cutoffs in RULES.values())):
+            for place in chosen:
+                cutoffs = RULES[names[place]][1]
+                if step < len(cutoffs):
+                    in_force[place] = step + 1
+                    tests.append(F.struct(
+                        F.lit(number).alias("rule_set"), F.lit(part).alias("part"), F.lit(place).alias("place"),
+                        F.lit(cutoffs[step]).alias("cutoff"), F.array(*map(F.lit, in_force)).alias("in_force"),
+                    ))
+    return F.array(*tests)
+
+
 def certified_cutoffs(
     labelled: DataFrame, stratum: str, good: str,
     max_false_rejection: float = MAX_FALSE_REJECTION, confidence: float = CONFIDENCE,
@@ -96,33 +122,43 @@ def certified_cutoffs(
     """One row per stratum with the cutoff of each rule, null where none is both certified and useful.
 
     `labelled` holds measured documents that passed the base rules, with a
-    boolean column `good`.  Each rule may wrongly reject an equal part of
-    `max_false_rejection`.  Of the certified cutoffs the one that best tells
-    poor from good documents is taken, the loosest if several do.
+    boolean column `good`.  All cutoffs of a stratum together may wrongly
+    reject `max_false_rejection`.  Of a rule's certified cutoffs the one that
+    best tells poor from good documents is taken, the loosest if several do.
     """
-    share = max_false_rejection / len(RULES)
-    is_good, is_poor = F.col(good), ~F.col(good)
-    tests = [
-        F.struct(
-            F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-            F.count(F.when(is_good & (F.expr(ratio) > cutoff), 1)).alias("wrong"),
-            F.count(F.when(is_poor & (F.expr(ratio) > cutoff), 1)).alias("right"),
-        )
-        for rule, (ratio, cutoffs) in RULES.items() for cutoff in cutoffs
-    ]
+    # How many cutoffs of each rule, from the loosest on, a document passes; few combinations occur.
+    passed = F.array(*[
+        sum((F.when(F.expr(ratio) > cutoff, 0).otherwise(1) for cutoff in cutoffs), F.lit(0)) for ratio, cutoffs in RULES.values()
+    ])
     counts = stored(
-        labelled.groupBy(F.col(stratum).alias("stratum")).agg(
-            F.count(F.when(is_good, 1)).alias("n_good"), F.count(F.when(is_poor, 1)).alias("n_poor"),
-            F.array(*tests).alias("tests"),
+        labelled.groupBy(F.col(stratum).alias("stratum"), F.col(good).alias("good"), passed.alias("passed")).agg(
+            F.count(F.lit(1)).alias("n")
         ),
         "holdout-counts",
     )
-    level = (1 - confidence) / (len(RULES) * max(1, counts.count()))
-    tried = counts.select("stratum", "n_good", "n_poor", F.inline("tests"))
-    gain = F.col("right") / F.greatest("n_poor", F.lit(1)) - F.col("wrong") / F.greatest("n_good", F.lit(1))
-    usable = (_chance_of_at_most(F.col("wrong"), F.col("n_good"), share) <= level) & (gain > 0)
-    best = lambda rule: F.max(F.when(usable & (F.col("rule") == rule), F.struct(gain.alias("gain"), "cutoff")))["cutoff"]
-    return stored(tried.groupBy("stratum").agg(*[best(rule).alias(rule) for rule in RULES]), "cutoffs")
+    # Strata with too few good labels for any test can't err, so they need no part of the error level.
+    least = log(1 - confidence) / log(1 - max_false_rejection)
+    testable = counts.filter("good").groupBy("stratum").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).count()
+    level = (1 - confidence) / max(1, testable)
+
+    is_good, is_poor = F.col("good"), ~F.col("good")
+    alone = F.get("passed", F.col("place")) < F.get("in_force", F.col("place"))
+    together = F.exists(F.zip_with("passed", "in_force", lambda has, needs: has < needs), lambda fails: fails)
+    total = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    tried = counts.select("*", F.inline(_tests())).groupBy("stratum", "rule_set", "part", "place", "cutoff").agg(
+        total(is_good).alias("n_good"), total(is_poor).alias("n_poor"),
+        total(is_good & alone).alias("wrong"), total(is_poor & alone).alias("right"),
+        total(is_good & together).alias("all_wrong"), total(is_poor & together).alias("all_right"),
+    )
+    gain = lambda right, wrong: F.col(right) / F.greatest("n_poor", F.lit(1)) - F.col(wrong) / F.greatest("n_good", F.lit(1))
+    certified = _chance_of_at_most(F.col("all_wrong"), F.col("n_good"), max_false_rejection) <= level * F.col("part")
+    useful = certified & (gain("right", "wrong") > 0)
+    best = lambda place: F.max(F.when(useful & (F.col("place") == place), F.struct(gain("right", "wrong").alias("gain"), "cutoff")))["cutoff"]
+    by_set = tried.groupBy("stratum", "rule_set").agg(
+        F.max(F.when(certified, gain("all_right", "all_wrong"))).alias("gain"), *[best(i).alias(rule) for i, rule in enumerate(RULES)]
+    )
+    chosen = by_set.groupBy("stratum").agg(F.max_by(F.struct(*RULES), F.struct("gain", -F.col("rule_set"))).alias("cutoffs"))
+    return stored(chosen.select("stratum", "cutoffs.*"), "cutoffs")
 
 
 def apply_rules(measured: DataFrame, labels: DataFrame, id: str, stratum: str) -> DataFrame:

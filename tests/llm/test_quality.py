@@ -68,6 +68,19 @@ def test_cutoffs_hold_on_new_documents(spark):
     assert rejected.filter("NOT good").count() >= 0.8 * unseen.filter("NOT good").count()
 
 
+def test_ninety_good_labels_certify_cutoffs_in_each_of_four_strata(spark):
+    seen = measured(spark, 480, 3).withColumn("lang", F.format_string("l%d", F.floor(F.col("doc_id") / 120)))
+    seen = seen.withColumn("n_symbols", F.when(F.col("good"), F.least("n_symbols", F.lit(9).cast("long"))).otherwise(F.col("n_symbols")))
+    cutoffs = certified_cutoffs(seen, "lang", "good").collect()
+    assert len(cutoffs) == 4 and all(c["symbols_per_word"] is not None for c in cutoffs)
+
+
+def test_a_rule_that_misfires_does_not_stop_the_others(spark):
+    seen = measured(spark, 400, 4).withColumn("word_chars", F.lit(3000).cast("long"))  # words as long as in texts without spaces
+    cutoffs = certified_cutoffs(seen, "lang", "good").first()
+    assert cutoffs["symbols_per_word"] <= 0.3 and cutoffs["chars_per_word"] is None
+
+
 def test_odd_rows(spark):
     rows = odd_documents()
     docs = measure(spark.createDataFrame(rows, DOCS), "text").withColumn("kept", F.lit("theirs"))
