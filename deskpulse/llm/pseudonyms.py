@@ -34,6 +34,13 @@ FOUND = re.compile(
     """,
     re.VERBOSE,
 )
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 LIKELY = re.compile(r"@|\d\.?\d|(?i:secret|passw|token|key)")
 
 
@@ -172,21 +179,35 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return REPLACE[kind](text, key)
 
 
+def _readings(kind: str, found: str) -> list[str]:
+    """What was found, and its beginnings up to a gap, as a word or number after an IBAN or phone number may look like its end."""
+    if kind not in ("iban", "phone") or kind == "iban" and found[:2] not in IBAN_LENGTHS:
+        return [found]
+    readings = [found, *(found[: gap.start()] for gap in reversed(list(re.finditer(r"(?<=[\w)])[ .\-]", found))))]
+    if kind == "iban":
+        readings.sort(key=lambda value: len(value.replace(" ", "")) != IBAN_LENGTHS[found[:2]])
+    return readings
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms in place of personal data, and how many of each kind."""
     counts: dict[str, int] = {}
     if not LIKELY.search(text):
         return text, counts
 
-    def swap(match: re.Match) -> str:
+    out, done, at = [], 0, 0
+    while match := FOUND.search(text, at):
         kind = match.lastgroup
-        new = pseudonym(kind, match[kind], key)
-        if new is None:
-            return match[0]
-        counts[kind] = counts.get(kind, 0) + 1
-        return match[0][: match.start(kind) - match.start()] + new
-
-    return FOUND.sub(swap, text), counts
+        for value in _readings(kind, match[kind]):
+            new = pseudonym(kind, value, key)
+            if new is not None:
+                counts[kind] = counts.get(kind, 0) + 1
+                out += text[done : match.start(kind)], new
+                done = at = match.start(kind) + len(value)
+                break
+        else:
+            at = match.start() + 1  # another value may begin inside what isn't valid
+    return "".join(out) + text[done:], counts
 
 
 def pseudonymise(docs: DataFrame, text: str, key: str) -> DataFrame:

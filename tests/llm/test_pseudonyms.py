@@ -63,6 +63,17 @@ def test_other_numbers_and_words_stay():
         assert replace_all(text, KEY) == (text, {})
 
 
+def test_values_are_found_before_and_inside_other_groups():
+    for kind, before, value, after in [
+        ("iban", "", "ES91 2100 0418 4502 0005 1332", " BIC"), ("iban", "", "BE68 5390 0754 7034", " EUR"),
+        ("iban", "", "AT611904300234573201", " BIC"), ("card", "ID12 ", "4111 1111 1111 1111", ""),
+        ("phone", "", "+44 20 7946 0958", " 2024"),
+    ]:
+        text, counts = replace_all(before + value + after, KEY)
+        assert counts == {kind: 1} and text.startswith(before) and text.endswith(after) and value not in text, text
+        assert text == before + replace_all(value, KEY)[0] + after
+
+
 def test_table(spark):
     rows = odd_documents() + [(400, "mail a@b.org", "en", "s", 1), (401, "again a@b.org!", "en", "s", 1)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("pii", F.lit("theirs"))
