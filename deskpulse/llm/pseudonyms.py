@@ -26,7 +26,7 @@ FOUND = re.compile(
     (?i:\b(?:api_?key|secret|token|password|passwd)\b["']?\s*[=:]\s*["']?)(?P<secret>[\w+/.\-]{7,}[\w+/])
   | (?P<email>[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,})
   | (?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
-  | (?<![\w.\-/])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\w\-/])
+  | (?<![\w.\-/])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?:(?=T\d{2})|(?![\w\-/]))
   | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
   | (?<![\w\-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w\-])
   | (?<![\w+])(?P<card>\d{13,19}|\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\w)
@@ -142,15 +142,20 @@ def _ssn(text: str, key: bytes) -> str | None:
 def _date(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in re.split(r"\D", text)]
     year_first = parts[0] > 31
-    year, month, day = parts if year_first else reversed(parts)
+    month_first = not year_first and "/" in text and parts[1] > 12
+    year, month, day = parts if year_first else (parts[2], parts[0], parts[1]) if month_first else reversed(parts)
     try:
         at = date(year, month, day).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    return _refill(text, new.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+    while True:
+        at = FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        new = date.fromordinal(at)
+        if not month_first or new.day > 12:  # up to 12 it would read as day/month/year, and could equal another date's pseudonym
+            break
+    return _refill(text, new.strftime("%Y%m%d" if year_first else "%m%d%Y" if month_first else "%d%m%Y"))
 
 
 def _phone(text: str, key: bytes) -> str | None:
@@ -216,6 +221,7 @@ def pseudonymise(docs: DataFrame, text: str, key: str) -> DataFrame:
     Kinds are e-mail addresses, payment cards with a right check digit, phone
     numbers, IPv4 addresses, US social security numbers, IBANs, calendar dates
     from 1900 to 2099, and values assigned to names like token or password.
+    Dates with slashes are day/month/year, or month/day/year if only that is valid.
     Values that fail validation stay as they are.  Null texts stay null; they
     and texts without personal data have an empty map.  A column named pii in
     the input is replaced.

@@ -74,6 +74,16 @@ def test_values_are_found_before_and_inside_other_groups():
         assert text == before + replace_all(value, KEY)[0] + after
 
 
+def test_month_first_dates_and_timestamps():
+    days = [f"{month:02d}/{day}/{year}" for year in (1990, 2024) for month in range(1, 13) for day in range(13, 29)]
+    new = [replace_all(f"born {day}.", KEY) for day in days]
+    assert all(counts == {"date": 1} for _, counts in new) and len({text for text, _ in new}) == len(days)
+    assert all(int(text[5:7]) <= 12 < int(text[8:10]) for text, _ in new)
+    text, counts = replace_all("at 2024-01-02T10:00:00Z", KEY)
+    assert counts == {"date": 1} and text == f"at {replace_all('2024-01-02', KEY)[0]}T10:00:00Z"
+    assert replace_all("13/13/1990 and 02/30/1990", KEY)[1] == {}
+
+
 def test_table(spark):
     rows = odd_documents() + [(400, "mail a@b.org", "en", "s", 1), (401, "again a@b.org!", "en", "s", 1)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("pii", F.lit("theirs"))
