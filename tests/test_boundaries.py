@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskpulse.functions import hours_from_us, lenient_double, lenient_long, parse_ticket_time, pct_1dp
-from deskpulse.operators import cleaning, profiling, reports
+from deskpulse.operators import audit, cleaning, profiling, reports
 from deskpulse.operators.reports import risk_tier
 from tests.rows import export_rows
 
@@ -140,3 +140,12 @@ def test_ticket_time_parsing(spark):
     assert got == [d(2024, 1, 2, 3, 4, 5), d(2024, 1, 2, 3, 4, 5), d(2024, 1, 2, 3, 4), d(2024, 1, 2),
                    d(2024, 1, 2, 1, 4, 5), d(2024, 1, 2, 4, 34, 5), None, None, d(2024, 1, 2, 3, 4, 5), None, None,
                    d(2024, 1, 2, 3, 4, 5, 250000)]
+
+
+def test_redelivered_events_are_identical_only_in_every_column(spark):
+    at = dt.datetime(2024, 3, 1)
+    rows = [(1, "New", at), (1, "New", at), (2, "New", at), (2, "Closed", at), (3, None, None), (3, None, None), (4, None, at), (4, "New", at),
+            (5, "New", at)]
+    events = spark.createDataFrame(rows, "audit_id long, new_value string, received_at timestamp")
+    found = {r.audit_id: (r.copies, r.identical) for r in audit.audit_dedup(events).collect()}
+    assert found == {1: (2, True), 2: (2, False), 3: (2, True), 4: (2, False)}
