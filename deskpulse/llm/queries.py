@@ -18,6 +18,8 @@ from deskpulse.llm.near_duplicates import near_duplicates
 from deskpulse.llm.packing import pack, token_pieces
 from deskpulse.llm.pseudonyms import KINDS, pseudonymise
 from deskpulse.llm.quality import STATISTICS, apply_rules, measure
+from deskpulse.llm.repeats import remove_repeats
+from deskpulse.llm.resampling import resample
 from deskpulse.llm.shards import assign_shards
 from deskpulse.llm.storage import stored
 from deskpulse.llm.tokens import token_count
@@ -143,3 +145,17 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark, and the five percent drawn by them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    drawn = resample(docs, "text", "doc_id", read_table(spark, folder, "benchmark"), "text")
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 20 words that stand earlier are gone."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    shorter = remove_repeats(docs, "text", "doc_id")
+    return shorter.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
