@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 from zlib import crc32
 
@@ -30,14 +32,22 @@ from deskpulse.llm.storage import stored
 
 LONGEST_RUN = 3
 BUCKETS = 10_000
-BLOCK_WORDS = 300_000
+BLOCK_WORDS = 100_000
+SHORT_WORD = 64  # bytes
 GAIN_SCALE = 1000  # gains and noise are whole thousandths, so sums don't depend on their order
 
 
+class Piece(NamedTuple):
+    """Part of a text; runs count that start in its first `own` words."""
+
+    text: int
+    words: list[bytes]
+    own: int
+
+
 class Runs(NamedTuple):
-    """The word runs of a block of texts."""
+    """The word runs of some pieces."""
 
-    n_words: np.ndarray  # of each text
     text: np.ndarray  # of each occurrence: number of its text
     slot: np.ndarray  # of each occurrence
     bucket: np.ndarray  # of each slot
@@ -45,71 +55,99 @@ class Runs(NamedTuple):
 
 
 def fill_table(keys: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every row of `content`, and for every slot one row that it stands for (-1: free).
+    """Slot of every value of `content`, and for every slot the place of one value that it stands for (-1: free).
 
-    Equal rows share a slot, different ones never do.  Rows start at the slot
-    their key names.  In each round, rows at a free slot claim it, rows that
-    equal the slot's owner stay, and all others move on to the next slot.
+    Equal values share a slot, different ones never do.  Values start at the
+    slot their key names.  In each round, values at a free slot claim it, those
+    that equal the slot's owner stay, and all others move on to the next slot.
     """
     size = 1 << (2 * len(keys)).bit_length()
     slot = (keys & np.uint64(size - 1)).astype(np.int64)
     owner = np.full(size, -1)
     moving = np.arange(len(keys))
     while len(moving):
-        free = moving[owner[slot[moving]] < 0]
-        owner[slot[free]] = free
-        moving = moving[(content[owner[slot[moving]]] != content[moving]).any(axis=1)]
+        at = slot[moving]
+        free = owner[at] < 0
+        owner[at[free]] = moving[free]
+        moving = moving[content[owner[at]] != content[moving]]
         slot[moving] = (slot[moving] + 1) % size
     return slot, owner
 
 
-def find_runs(texts: list[list[bytes]], longest: int = LONGEST_RUN, buckets: int = BUCKETS) -> Runs:
-    """All runs of 1 to `longest` consecutive words of each text, given as words."""
-    words = [w for text in texts for w in text]
-    n_words = np.fromiter(map(len, texts), np.int64, len(texts))
-    text = np.repeat(np.arange(len(texts)), n_words)
-    left = np.repeat(np.cumsum(n_words), n_words) - np.arange(len(words))  # words from here to the text's end
-    terms = pa.array(words, pa.binary()).dictionary_encode()
-    term = np.append(terms.indices.to_numpy(zero_copy_only=False), np.full(longest, -1)).astype(np.int32)
-    digest = np.fromiter(map(xxhash.xxh64_intdigest, terms.dictionary.to_pylist()), np.uint64, len(terms.dictionary))
-
-    starts, keys, contents, key = [], [], [], np.zeros(len(words), np.uint64)
-    content = np.full((len(words), longest), -1, np.int32)
-    at = np.arange(len(words))
-    for n in range(longest):
-        inside = left[at] > n
-        at, key, content = at[inside], key[inside], content[inside]
-        content[:, n] = term[at + n]
-        key = (key ^ digest[content[:, n]]) * np.uint64(0x9E3779B97F4A7C15)
+@lru_cache(maxsize=SHORT_WORD + 1)
+def _crc_shift(n_bytes: int) -> np.ndarray:
+    """What a CRC-32 turns into when `n_bytes` zero bytes follow, for each of its four bytes."""
+    zeros = bytes(n_bytes)
+    return np.array([[crc32(zeros, b << 8 * k) ^ crc32(zeros) for b in range(256)] for k in range(4)], np.uint32)
+
+
+def joined_crc(first: np.ndarray, second: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """CRC-32 of two texts in a row from the CRC-32 of each and the size of the second, at most SHORT_WORD bytes."""
+    sizes, kind = np.unique(n_bytes, return_inverse=True)
+    shift = np.array([_crc_shift(int(n)) for n in sizes], np.uint32).reshape(-1, 4, 256)
+    moved = second.copy()
+    for k in range(4):
+        moved ^= shift[kind, k, (first >> np.uint32(8 * k)) & np.uint32(255)]
+    return moved
+
+
+def find_runs(pieces: list[Piece]) -> Runs:
+    """All runs of 1 to LONGEST_RUN consecutive words."""
+    words = [w for piece in pieces for w in piece.words]
+    sizes = np.fromiter((len(p.words) for p in pieces), np.int64, len(pieces))
+    own = np.fromiter((p.own for p in pieces), np.int64, len(pieces))
+    text = np.repeat(np.fromiter((p.text for p in pieces), np.int64, len(pieces)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))  # words from here to the piece's end
+    starts = left > np.repeat(sizes - own, sizes)
+
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    terms, term = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    digest = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms))[term]
+    # A run is named by its words' numbers, as digits of one number; a piece has too few words for an overflow.
+    places, keys, names = [], [], []
+    key, name = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
+    for n in range(LONGEST_RUN):
+        key, name = key[: len(words) - n], name[: len(words) - n]
+        key = (key ^ digest[n:]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(32)
-        starts.append(at)
-        keys.append(key)
-        contents.append(content.copy())
-    start, content = np.concatenate(starts), np.concatenate(contents)
-    slot, owner = fill_table(np.concatenate(keys), content)
+        name = name * (len(terms) + 1) + term[n:] + 1
+        place = np.flatnonzero(starts[: len(name)] & (left[: len(name)] > n))
+        places.append(place)
+        keys.append(key[place])
+        names.append(name[place])
+    place = np.concatenate(places)
+    slot, owner = fill_table(np.concatenate(keys), np.concatenate(names))
 
     taken = np.flatnonzero(owner >= 0)
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    first = start[owner[taken]]
-    last = first + (content[owner[taken]] >= 0).sum(axis=1) - 1
-    begins = np.append(0, ends[:-1] + 1)[first] if len(words) else first
+    first, length = place[owner[taken]], 1 + np.searchsorted(np.cumsum([len(p) for p in places]), owner[taken], side="right")
+    alone = np.fromiter(map(crc32, terms), np.uint32, len(terms))
+    spaced = np.fromiter(map(crc32, terms, repeat(crc32(b" "))), np.uint32, len(terms))  # with a space before the word
+    width = np.fromiter(map(len, terms), np.int64, len(terms)) + 1
+    value, far = alone[term[first]] if len(terms) else alone, np.zeros(len(taken), bool)
+    for n in range(1, LONGEST_RUN):
+        longer = np.flatnonzero(length > n)
+        further = term[first[longer] + n]
+        far[longer] |= width[further] > SHORT_WORD
+        value[longer] = joined_crc(value[longer], spaced[further], np.minimum(width[further], SHORT_WORD))
+    for k in np.flatnonzero(far).tolist():  # the few runs with an overlong word
+        value[k] = crc32(b" ".join(words[first[k] : first[k] + length[k]]))
     bucket = np.zeros(len(owner), np.int64)
-    bucket[taken] = np.fromiter(
-        (crc32(joined[a:b]) for a, b in zip(begins.tolist(), ends[last].tolist())), np.int64, len(taken)
-    ) % buckets
-    return Runs(n_words, text[start], slot, bucket, np.bincount(slot, minlength=len(owner)))
+    bucket[taken] = value % BUCKETS
+    return Runs(text[place], slot, bucket, np.bincount(slot, minlength=len(owner)))
 
 
-def _blocks(texts: Iterable[bytes | None]) -> Iterator[list[list[bytes]]]:
-    """The words of all texts in order, a few hundred thousand at a time; a text stays whole."""
+def _blocks(texts: Iterable[bytes | None]) -> Iterator[list[Piece]]:
+    """All texts in order, BLOCK_WORDS at a time; longer ones are cut into pieces that overlap by a run less one word."""
     block, size = [], 0
-    for text in texts:
-        block.append(words_of(text))
-        size += len(block[-1])
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
+    for number, text in enumerate(texts):
+        words = words_of(text)
+        for at in range(0, max(1, len(words)), BLOCK_WORDS):
+            own = min(BLOCK_WORDS, len(words) - at)
+            block.append(Piece(number, words[at : at + own + LONGEST_RUN - 1], own))
+            size += own
+            if size >= BLOCK_WORDS:
+                yield block
+                block, size = [], 0
     if block:
         yield block
 
@@ -147,13 +185,13 @@ def weigh(text: Column, gains: np.ndarray) -> Column:
 
     @F.pandas_udf("n_words long, n_features long, weight long")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        parts = [np.zeros((0, 3), np.int64)]
+        total = np.zeros((3, len(texts)))
         for block in _blocks(texts):
             runs = find_runs(block)
-            features = np.bincount(runs.text, minlength=len(block))
-            weight = np.bincount(runs.text, weights=gains[runs.bucket][runs.slot], minlength=len(block))
-            parts.append(np.column_stack([runs.n_words, features, weight.astype(np.int64)]))
-        return pd.DataFrame(np.concatenate(parts), columns=["n_words", "n_features", "weight"])
+            np.add.at(total[0], [p.text for p in block], [p.own for p in block])
+            total[1] += np.bincount(runs.text, minlength=len(texts))
+            total[2] += np.bincount(runs.text, weights=gains[runs.bucket][runs.slot], minlength=len(texts))
+        return pd.DataFrame(total.T.astype(np.int64), columns=["n_words", "n_features", "weight"])
 
     return measure(text.cast("binary"))
 
@@ -181,11 +219,14 @@ def resample(
     weighed = docs.select(
         F.struct(*kept, F.lit(None).alias("_")).alias("_doc"), F.col(id).alias("_id"), noise.alias("_noise"),
         weigh(F.col(text), gains).alias("_m"),
-    ).select("_doc", "_id", "_m", (F.col("_m.weight") + F.col("_noise")).alias("_score"), (F.col("_m.n_words") >= min_words).alias("_fit"))
+    )
+    weighed = stored(weighed, "weights").select(  # finding ranges reads all rows twice
+        "_doc", "_id", "_m", (F.col("_m.weight") + F.col("_noise")).alias("_score"), (F.col("_m.n_words") >= min_words).alias("_fit")
+    )
 
     # One global order, cut into ranges; a row's rank is its place in its range plus the rows of earlier ranges.
     order = [F.col("_fit").desc(), F.col("_score").desc(), F.col("_id").asc_nulls_last()]
-    ranges = stored(weighed.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "weighed-documents")
+    ranges = stored(weighed.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ordered-weights")
     totals = ranges.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_fit").alias("_fits"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     bases = totals.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))

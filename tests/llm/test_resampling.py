@@ -73,10 +73,17 @@ def test_drawn_documents_resemble_the_target(spark):
 
 
 def test_slots_hold_one_content_each_even_if_keys_collide():
-    content = np.random.default_rng(1).integers(0, 6, (500, 2)).astype(np.int32)
+    content = np.random.default_rng(1).integers(0, 40, 500)
     slot, owner = resampling.fill_table(np.zeros(500, np.uint64), content)
     assert (content[owner[slot]] == content).all()
-    assert len(set(slot.tolist())) == len({tuple(r) for r in content.tolist()})
+    assert len(set(slot.tolist())) == len(set(content.tolist()))
+
+
+def test_joined_checksums():
+    parts = [(b"", b" a"), (b"river", b" stone"), ("é".encode(), b" " + bytes(63))]
+    first, second = (np.array([crc32(p[k]) for p in parts], np.uint32) for k in (0, 1))
+    joined = resampling.joined_crc(first, second, np.array([len(b) for _, b in parts]))
+    assert joined.tolist() == [crc32(a + b) for a, b in parts]
 
 
 def test_empty_tables(spark):
