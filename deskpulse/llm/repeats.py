@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,18 +110,24 @@ def remove_repeats(docs: DataFrame, text: str, id: str, length: int = 20) -> Dat
     """
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     order = F.coalesce(F.col(id).cast("long"), F.lit(LAST))
-    texts = docs.select(order.alias("id"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.struct(*kept).alias("_doc"), order.alias("id"))
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, words in _blocks(batches):
             found = find_windows(words, length)
             yield _distinct(part, found.text, found.mark)
 
-    def doubtful(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, words in _blocks(batches):
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Takes whole rows, so that Spark shuffles the documents once for this step and the last.
+        frames = (
+            pd.DataFrame({"id": b["id"].to_numpy(), "text": b["_doc"].field(text).cast(pa.binary()).to_pylist(),
+                          "cleared": b["cleared"].to_pandas()})
+            for b in batches
+        )
+        for part, words in _blocks(frames):
             found = find_windows(words, length)
             doubt = ~_listed(found.mark, found.text, part["cleared"])
-            yield _distinct(part, found.text[doubt], found.hash[doubt])
+            yield pa.RecordBatch.from_pandas(_distinct(part, found.text[doubt], found.hash[doubt]), preserve_index=False)
 
     def shorten(contents: pd.Series, cleared: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         results = []
@@ -139,12 +146,12 @@ def remove_repeats(docs: DataFrame, text: str, id: str, length: int = 20) -> Dat
         return pd.DataFrame(results, columns=["n_words", "n_removed", "kept_text"])
 
     lists = lambda pairs, name: pairs.groupBy("id").agg(F.collect_list("value").alias(name))  # no longer than the document
+    texts = docs.select(order.alias("id"), F.col(text).cast("binary").alias("text"))
     shared = texts.mapInPandas(marks, "id long, value long").groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-    cleared = lists(shared.filter("n = 1"), "cleared")
-    first = texts.join(cleared, "id", "left").mapInPandas(doubtful, "id long, value long").groupBy("value").agg(F.min("id").alias("id"))
-    firsts = lists(first, "firsts")
+    judged = rows.join(lists(shared.filter("n = 1"), "cleared"), "id", "left")
+    first = judged.mapInArrow(doubtful, "id long, value long").groupBy("value").agg(F.min("id").alias("id"))
 
     shorten = F.pandas_udf(shorten, "n_words long, n_removed long, kept_text string")
-    rows = docs.select(F.struct(*kept).alias("_doc"), order.alias("id"))
-    judged = rows.join(cleared, "id", "left").join(firsts, "id", "left")
-    return judged.select("_doc", shorten(F.col(f"_doc.{text}").cast("binary"), "cleared", "firsts").alias("_new")).select("_doc.*", "_new.*")
+    return judged.join(lists(first, "firsts"), "id", "left").select(
+        "_doc", shorten(F.col(f"_doc.{text}").cast("binary"), "cleared", "firsts").alias("_new")
+    ).select("_doc.*", "_new.*")
