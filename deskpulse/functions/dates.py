@@ -119,6 +119,12 @@ def hours_from_us(us: Column) -> Column:
     return (F.signum(us) * hundredths / F.lit(100.0)).cast("double")
 
 
+def wall_micros(c: Column) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ read as UTC, whatever the session time zone."""
+    minutes = F.unix_date(c.cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant (TIMESTAMP), whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

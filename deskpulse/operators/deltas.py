@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from deskpulse.config import CLEAN_COLUMNS, DEFAULT_CONFIG, RAW_TEXT_COLUMNS, CleaningConfig
-from deskpulse.functions import blank, fold_lower, lookup_label
+from deskpulse.functions import blank, fold_lower, lookup_label, pct_1dp
 from deskpulse.operators.cleaning import normalize_fields, recalc_sla
 from deskpulse.operators.sequences import is_last, with_position, with_previous
 
@@ -157,3 +157,43 @@ def batch_checks(delta: DataFrame) -> DataFrame:
     return out.withColumn(
         "flagged", (F.col("redelivered") > 0) | (F.col("blank_keys") > 0) | (F.col("unreadable_times") > 0)
     )
+
+
+def breach_rate_after_each_batch(export: DataFrame, delta: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tickets, finished tickets and breaches after the export alone (batch 0) and after each delta batch.
+
+    Nothing is merged batch by batch.  Each ticket's best version so far is a
+    running maximum over the batches it appears in, so a ticket only reports
+    how its own counts change, and running sums over batches add these up.
+    """
+    cleaned = versions(export, delta).transform(normalize_fields, config).transform(recalc_sla, config)
+    finished = F.coalesce(F.col("state").isin("Resolved", "Closed"), F.lit(False))
+    breached = finished & F.coalesce(F.col("sla_breached_recalc") == "Yes", F.lit(False))
+    candidates = cleaned.select("sys_id", "batch_no", F.struct(
+        "_version", finished.cast("long").alias("finished"), breached.cast("long").alias("breached")).alias("_best"))
+    per_batch = candidates.groupBy("sys_id", "batch_no").agg(F.max("_best").alias("_best"))
+    batches = Window.partitionBy("sys_id").orderBy("batch_no")  # one row per batch at most
+    now = F.max("_best").over(batches.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.max("_best").over(batches.rowsBetween(Window.unboundedPreceding, -1))
+    moves = per_batch.select("batch_no", now.alias("_now"), before.alias("_before")).select(
+        "batch_no",
+        F.col("_before").isNull().cast("long").alias("tickets"),
+        (F.col("_now.finished") - F.coalesce("_before.finished", F.lit(0))).alias("finished"),
+        (F.col("_now.breached") - F.coalesce("_before.breached", F.lit(0))).alias("breached"),
+    )
+    listed = delta.select(F.col("batch_no").cast("long").alias("batch_no")).distinct().unionByName(
+        delta.sparkSession.range(1).select(F.col("id").alias("batch_no"))).distinct()
+    changes = moves.groupBy("batch_no").agg(
+        F.sum("tickets").alias("tickets"), F.sum("finished").alias("finished"),
+        F.count_if(F.col("breached") > 0).alias("newly_breached"), F.count_if(F.col("breached") < 0).alias("cleared"),
+    )
+    so_far = Window.orderBy("batch_no")  # one row per batch
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("long")
+    gained, lost = F.coalesce("newly_breached", F.lit(0)), F.coalesce("cleared", F.lit(0))
+    return listed.join(changes, "batch_no", "left").select(
+        "batch_no", total(F.col("tickets")).alias("tickets"), total(F.col("finished")).alias("finished"),
+        total(gained - lost).alias("breached"), gained.alias("newly_breached"), lost.alias("cleared"),
+    ).select(
+        "batch_no", "tickets", "finished", "breached",
+        F.when(F.col("finished") > 0, pct_1dp(F.col("breached"), F.col("finished"))).alias("breach_rate_pct"), "newly_breached", "cleared",
+    ).orderBy("batch_no")

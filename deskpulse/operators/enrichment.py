@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_TARGET_HOURS, UNKNOWN
-from deskpulse.functions import breach_count, fold_lower, fold_upper, pct_1dp
+from deskpulse.functions import blank, breach_count, fold_lower, fold_upper, pct_1dp
 from deskpulse.operators.reports import finished
 
 AMBIGUOUS = "Ambiguous"
@@ -74,21 +76,26 @@ LABEL_FIELDS = (
 )
 
 
+def vocabulary(aliases: DataFrame, field: str, fold: str) -> DataFrame:
+    """(_spelling, _label) of a field: folded spellings, each with the label of its smallest alias_id."""
+    folder = fold_upper if fold == "upper" else fold_lower
+    return (
+        aliases.filter(F.col("field_name") == field)
+        .groupBy(folder("spelling").alias("_spelling"))
+        .agg(F.min_by("label", "alias_id").alias("_label"))
+    )
+
+
 def normalize_labels_by_table(firsts: DataFrame, aliases: DataFrame, policy: DataFrame) -> DataFrame:
     """Normalise the five label columns through the vocabulary table and the target table.
 
     Each field joins a per-field map of folded spelling -> label (the smallest
-    alias_id wins when a spelling has two labels).  The maps and the policy
-    are small dimension tables and are broadcast after a size check.
+    alias_id wins when a spelling has two labels).
     """
     out = firsts.select("sys_id", *[f for f, _, _ in LABEL_FIELDS])
     for field, fold, default in LABEL_FIELDS:
         folder = fold_upper if fold == "upper" else fold_lower
-        vocab = (
-            aliases.filter(F.col("field_name") == field)
-            .groupBy(folder("spelling").alias("_spelling"))
-            .agg(F.min_by("label", "alias_id").alias("_label"))
-        )
+        vocab = vocabulary(aliases, field, fold)
         out = (
             out.withColumn("_folded", folder(field))
             .join(vocab, F.col("_folded") == F.col("_spelling"), "left")
@@ -128,3 +135,34 @@ def breach_by_policy_target(clean: DataFrame, policy: DataFrame) -> DataFrame:
     return out.withColumn("breach_rate_pct", pct_1dp(F.col("breached"), F.col("total"))).orderBy(
         F.col("breach_rate_pct").desc(), "priority"
     )
+
+
+def suggest_label_aliases(export: DataFrame, delta: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each spelling that the vocabulary lacks, the label most of its tickets carry in their other exports.
+
+    Tickets vote: one that was exported both with the unknown spelling and
+    with a known one counts once for that label.  State is left out, as it
+    changes between exports.
+    """
+    fields = [(f, fold) for f, fold, _ in LABEL_FIELDS if f in ("priority", "category", "assignment_group")]
+    columns = ["sys_id", *[f for f, _ in fields]]
+    rows = export.select(columns).unionAll(delta.select(columns)).filter(~blank("sys_id"))
+    folded = [F.struct(F.lit(f).alias("field_name"), (fold_upper if fold == "upper" else fold_lower)(f).alias("spelling"))
+              for f, fold in fields]
+    seen = rows.select("sys_id", F.inline(F.array(*folded))).filter("spelling != ''")
+    seen = seen.groupBy("field_name", "spelling", "sys_id").agg(F.count(F.lit(1)).alias("_rows"))
+    known = reduce(DataFrame.unionByName, [
+        vocabulary(aliases, f, fold).select(F.lit(f).alias("field_name"), F.col("_spelling").alias("spelling"), "_label") for f, fold in fields
+    ])
+    seen = seen.join(known, ["field_name", "spelling"], "left")
+    unknown = seen.filter(F.col("_label").isNull())
+    labelled = seen.filter(F.col("_label").isNotNull()).select("field_name", "sys_id", "_label").distinct()
+    votes = unknown.join(labelled.withColumnRenamed("_label", "suggested_label"), ["field_name", "sys_id"]).groupBy(
+        "field_name", "spelling", "suggested_label").agg(F.count(F.lit(1)).cast("long").alias("support"))
+    best = Window.partitionBy("field_name", "spelling").orderBy(F.col("support").desc(), "suggested_label")  # one row per label
+    chosen = votes.withColumn("_rank", F.row_number().over(best)).filter("_rank = 1").drop("_rank")
+    totals = unknown.groupBy("field_name", "spelling").agg(
+        F.sum("_rows").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("tickets"))
+    return totals.join(chosen, ["field_name", "spelling"], "left").select(
+        "field_name", "spelling", "rows", "tickets", "suggested_label", F.coalesce("support", F.lit(0)).cast("long").alias("support")
+    ).orderBy("field_name", F.col("rows").desc(), "spelling")

@@ -225,6 +225,23 @@ def breach_by_region(spark, source_dir):
     return enrichment.breach_by_region(build_clean(spark, source_dir), read_table(spark, source_dir, "support_group"))
 
 
+def breach_by_business_hours(spark, source_dir):
+    from deskpulse.operators import working_time
+
+    return working_time.breach_by_business_hours(
+        build_clean(spark, source_dir),
+        read_table(spark, source_dir, "support_group"),
+        read_table(spark, source_dir, "work_calendar"),
+    )
+
+
+def suggest_label_aliases(spark, source_dir):
+    from deskpulse.operators import enrichment
+
+    tables = ("incident_export", "incident_delta", "label_alias")
+    return enrichment.suggest_label_aliases(*[read_table(spark, source_dir, t) for t in tables])
+
+
 def normalize_labels_by_table(spark, source_dir):
     from deskpulse.operators import enrichment
 
@@ -299,6 +316,7 @@ group_pingpong_tickets = _audit("group_pingpong_tickets")
 late_event_report = _audit("late_event_report")
 backlog_snapshot_daily = _audit("backlog_snapshot_daily")
 audit_export_state_check = _audit("audit_export_state_check", with_clean=True)
+breach_hours_by_holding_team = _audit("breach_hours_by_holding_team", with_clean=True)
 agent_activity_sessions_batch = _audit("agent_activity_sessions")
 
 
@@ -336,6 +354,12 @@ def delta_batch_audit(spark, source_dir):
     return deltas.delta_batch_audit(read_table(spark, source_dir, "incident_delta"), export_table(spark, source_dir))
 
 
+def breach_rate_after_each_batch(spark, source_dir):
+    from deskpulse.operators import deltas
+
+    return deltas.breach_rate_after_each_batch(export_table(spark, source_dir), read_table(spark, source_dir, "incident_delta"))
+
+
 def duplicate_ticket_clusters(spark, source_dir):
     from deskpulse.operators import clusters
 
