@@ -1,6 +1,7 @@
 """Streaming jobs over a table folder: each runs its stream to the end of the
 available input (resuming from its checkpoint, also one of an earlier
-application) and returns its result table."""
+application) and returns its result table.  Once a file that it has read is
+replaced or removed, it starts again from the files that are there."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import audit as audit_ops
 from deskpulse.plans import core
-from deskpulse.plans.workspace import Workspace
+from deskpulse.plans.workspace import Workspace, table_version
 from deskpulse.sources import read_table
 from deskpulse.streaming import audit as audit_stream_ops
 from deskpulse.streaming import deltas as delta_stream_ops
@@ -25,8 +26,9 @@ def _audit_source(spark: SparkSession, source_dir: str, files_per_batch: int | N
     return audit_stream_ops.audit_stream(spark, _files(source_dir, "incident_audit"), schema, files_per_batch)
 
 
-def _paths(ws: Workspace, name: str) -> tuple[str, str]:
-    return f"{ws.streams}/{name}/table", f"{ws.streams}/{name}/checkpoint"
+def _paths(ws: Workspace, name: str, source: str = "incident_audit") -> tuple[str, str]:
+    folder = f"{ws.stream_folder(source)}/{name}"
+    return f"{folder}/table", f"{folder}/checkpoint"
 
 
 def ingest_audit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,11 +84,13 @@ def agent_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_incident_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir)
-    path, ck = _paths(ws, "incidents_clean")
+    # The table starts from the export, so another export needs another table.
+    name = f"incidents_clean_{table_version(spark, source_dir, 'incident_export')}"
+    path, ck = _paths(ws, name, "incident_delta")
     table = KeyedTable(spark, path, ["sys_id"], order="_version")
     if not table.exists():
         delta_stream_ops.seed_from_export(core.export_table(spark, source_dir), table)
     schema = read_table(spark, source_dir, "incident_delta").schema
     stream = spark.readStream.schema(schema).parquet(_files(source_dir, "incident_delta"))
-    delta_stream_ops.stream_incident_deltas(stream, table, ck, batch_log=f"{ws.streams}/incidents_clean/batch_log")
+    delta_stream_ops.stream_incident_deltas(stream, table, ck, batch_log=path.removesuffix("table") + "batch_log")
     return delta_stream_ops.read_clean(table)

@@ -6,7 +6,7 @@ folder gets its own database, so concurrent runs never share a table.  A table
 name always points to the latest build; earlier builds keep their files, so
 results that still read them stay valid.  Streams keep their tables and
 checkpoints in a folder that does not depend on the application, so that a
-later one resumes them.
+later one resumes them, until a file they have read is replaced or removed.
 """
 
 from __future__ import annotations
@@ -15,10 +15,22 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a Parquet table; errors other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def _context(spark: SparkSession):
     """The session's SparkContext, or None for clients that have none."""
     try:
@@ -59,10 +71,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_files(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Path, size and time of every file of an input table; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir.rstrip('/')}/{table}.parquet")
+    return files.select("path", "length", "modificationTime")
+
+
 def table_version(spark: SparkSession, source_dir: str, table: str) -> str:
     """A short text that changes whenever a file of the input table does, from the files' names, sizes and times."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir.rstrip('/')}/{table}.parquet")
-    marks = files.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
+    marks = input_files(spark, source_dir, table).select(F.xxhash64("path", "length", "modificationTime").alias("mark"))
     return f"{marks.agg(F.bit_xor('mark')).first()[0] or 0:x}".replace("-", "n")
 
 
@@ -79,6 +96,27 @@ class Workspace:
         self.database = f"deskpulse_{app}_{tag}".lower()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/db'")
 
+    def stream_folder(self, table: str) -> str:
+        """Folder for the tables and checkpoints of streams that read input table `table`.
+
+        A file stream never reads a known path again.  So the files offered to
+        streams are listed with their size and time: added files continue in the
+        same folder, while a changed or missing one starts a new, empty folder.
+        """
+        log = f"{self.streams}/{table}/files"
+        files = input_files(self.spark, self.source_dir, table)
+        start, known = 0, None
+        if has_table(self.spark, log):
+            listed = self.spark.read.parquet(log)
+            start = listed.agg(F.max("start")).first()[0]
+            known = listed.filter(F.col("start") == start).drop("start")
+            if not known.join(files, files.columns, "left_anti").isEmpty():
+                start, known = start + 1, None
+        added = files if known is None else files.join(known, files.columns, "left_anti")
+        if known is None or not added.isEmpty():
+            added.withColumn("start", F.lit(start).cast("long")).write.mode("append").parquet(log)
+        return f"{self.streams}/{table}/from-{start}"
+
     def table_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import audit as audit_ops
-from deskpulse.streaming.tables import KeyedTable, has_rows_written
+from deskpulse.plans.workspace import has_table
+from deskpulse.streaming.tables import KeyedTable
 
 BUCKET = "_bucket"
 FINISHED = ("Resolved", "Closed")
@@ -47,7 +48,7 @@ def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str, buc
     def apply(batch: DataFrame, batch_id: int) -> None:
         first = audit_ops.dedup_events(batch).withColumn(BUCKET, bucket).persist()
         new = first
-        if has_rows_written(spark, table_path):
+        if has_table(spark, table_path):
             # At most `buckets` values.
             touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
             seen = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched)).select("audit_id")

@@ -12,22 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WRITTEN = "_written"
-
+from deskpulse.plans.workspace import has_table
 
-def has_rows_written(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds a Parquet table; errors other than its absence are raised."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+WRITTEN = "_written"
 
 
 class KeyedTable:
@@ -40,7 +30,7 @@ class KeyedTable:
         self.order = order
 
     def exists(self) -> bool:
-        return has_rows_written(self.spark, self.path)
+        return has_table(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """One row per key.  Each task first reduces its own rows, so keys with many updates shuffle few."""

@@ -6,7 +6,8 @@ import pytest
 
 from deskpulse.plans import core, streams
 from deskpulse.plans.workspace import Workspace
-from deskpulse.streaming.tables import KeyedTable, has_rows_written
+from deskpulse.plans.workspace import has_table
+from deskpulse.streaming.tables import KeyedTable
 from tests.compare import same_rows
 
 TABLES = ("incident_export", "incident_delta", "incident_audit")
@@ -50,11 +51,11 @@ def test_stream_folders_do_not_depend_on_the_application(spark, parts, monkeypat
 
 
 def test_only_absence_means_no_table(spark, scratch):
-    assert not has_rows_written(spark, f"{scratch}/none")
+    assert not has_table(spark, f"{scratch}/none")
     table = KeyedTable(spark, f"{scratch}/t", ["k"])
     table.upsert(spark.createDataFrame([], "k int, v int"), 0)
     assert table.exists() and table.read().collect() == []
     with open(f"{scratch}/broken.parquet", "w") as file:
         file.write("not a table")
     with pytest.raises(Exception):
-        has_rows_written(spark, f"{scratch}/broken.parquet")
+        has_table(spark, f"{scratch}/broken.parquet")

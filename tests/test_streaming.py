@@ -176,3 +176,42 @@ def test_ticket_status_and_backlog_survive_restart(spark, scratch):
     ok, why = same_rows(status.read().select(*want.columns).collect(), want.collect())
     assert ok, why
     assert counts() == {"Network Operations": 1}
+
+
+def _copy(spark, frame, path):
+    """(Re)write a table as one more or one new file."""
+    frame.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def test_streams_follow_added_and_replaced_files(spark, data_root, scratch):
+    from deskpulse.plans import core, streams
+    from deskpulse.sources import read_table
+
+    tables = {t: read_table(spark, f"{data_root}/odd", t) for t in ("incident_export", "incident_delta", "incident_audit")}
+    keys = sorted(r[0] for r in tables["incident_audit"].select("sys_id").distinct().collect())[:60]
+    small = {
+        "incident_export": tables["incident_export"].filter("load_seq % 4 = 0"),
+        "incident_delta": tables["incident_delta"].filter("batch_no < 5"),
+        "incident_audit": tables["incident_audit"].filter(F.col("sys_id").isin(keys[:20])),
+    }
+    for name, frame in small.items():
+        _copy(spark, frame, f"{scratch}/{name}.parquet")
+
+    def check():
+        events = audit_ops.dedup_events(read_table(spark, scratch, "incident_audit"))
+        ok, why = same_rows(streams.ingest_audit_stream(spark, scratch).select(*events.columns).collect(), events.collect())
+        assert ok, why
+        want = delta_ops.merge_incident_deltas(*[read_table(spark, scratch, t) for t in ("incident_export", "incident_delta")])
+        ok, why = same_rows(streams.stream_incident_deltas(spark, scratch).collect(), want.collect())
+        assert ok, why
+
+    check()
+    first = streams.Workspace(spark, scratch).stream_folder("incident_audit")
+    tables["incident_audit"].filter(F.col("sys_id").isin(keys[20:40])).coalesce(1).write.mode("append").parquet(f"{scratch}/incident_audit.parquet")
+    check()
+    assert streams.Workspace(spark, scratch).stream_folder("incident_audit") == first
+    _copy(spark, tables["incident_audit"].filter(F.col("sys_id").isin(keys[30:])), f"{scratch}/incident_audit.parquet")
+    _copy(spark, tables["incident_export"].filter("load_seq % 3 = 0"), f"{scratch}/incident_export.parquet")
+    check()
+    assert streams.Workspace(spark, scratch).stream_folder("incident_audit") != first
+    assert core.build_clean(spark, scratch).count() == core.clean_incidents(spark, scratch).count()
