@@ -88,25 +88,42 @@ def item_windows(items: DataFrame, text: str, key: str, length: int) -> DataFram
                 spans = range(max(1, len(words) - length + 1) if words else 0)
                 yield pd.DataFrame({"window": [b" ".join(words[i : i + length]) for i in spans], "item": item})
 
-    source = items.select(F.col(key).alias("item"), F.col(text).cast("binary").alias("text"))
+    # Without null ids, which would turn the others into floating-point numbers.
+    source = items.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("item"), F.col(text).cast("binary").alias("text"))
     return source.mapInPandas(cut, "window binary, item long").distinct()
 
 
 class Windows(NamedTuple):
-    """Distinct windows as word numbers, and the items that hold each."""
+    """Distinct windows as word numbers, and the items that hold each.
+
+    A window is filed under its word that fewest windows have, so that a block
+    of documents passes over most windows at one look.
+    """
 
     vocabulary: dict[bytes, int]
-    words: list[np.ndarray]
+    words: np.ndarray  # a row per window, filled up with its first word
+    lengths: np.ndarray
+    rarest: np.ndarray
     items: list[list[int]]
 
+    def within(self, held: np.ndarray) -> np.ndarray:
+        """Numbers of the windows of which all words are held."""
+        likely = np.flatnonzero(held[self.rarest])
+        return likely[held[self.words[likely]].all(axis=1)]
+
 
 def _compile(rows: list) -> Windows:
     items: dict[bytes, list[int]] = defaultdict(list)
     for window, item in rows:
         items[bytes(window)].append(item)
     vocabulary: dict[bytes, int] = {}
-    words = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in window.split()]) for window in items]
-    return Windows(vocabulary, words, list(items.values()))
+    split = [[vocabulary.setdefault(w, len(vocabulary)) for w in window.split()] for window in items]
+    lengths = np.array([len(w) for w in split], dtype=np.int64)
+    longest = int(lengths.max(initial=1))
+    words = np.array([w + w[:1] * (longest - len(w)) for w in split], dtype=np.int32).reshape(-1, longest)
+    uses = np.bincount(words.ravel(), minlength=len(vocabulary))
+    rarest = np.take_along_axis(words, uses[words].argmin(axis=1)[:, None], axis=1)[:, 0] if len(words) else np.zeros(0, np.int64)
+    return Windows(vocabulary, words, lengths, rarest, list(items.values()))
 
 
 def _near(sorted_values: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:
@@ -129,10 +146,8 @@ def _search_block(block, windows: Windows, slop: int) -> pd.DataFrame:
     starts = np.cumsum(sizes) - sizes + np.arange(len(sizes)) * GAP
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
     found: dict[int, set[int]] = defaultdict(set)
-    for words, items in zip(windows.words, windows.items):
-        terms = place[words]
-        if (terms < 0).any():
-            continue
+    for number in windows.within(place >= 0).tolist():
+        items, terms = windows.items[number], place[windows.words[number, : windows.lengths[number]]]
         at = None
         for k in np.argsort(counts[terms], kind="stable"):
             listed = positions[ends[terms[k]] - counts[terms[k]] : ends[terms[k]]]
@@ -141,7 +156,7 @@ def _search_block(block, windows: Windows, slop: int) -> pd.DataFrame:
                 break
         for doc, start in zip((np.searchsorted(starts, at + slop, side="right") - 1).tolist(), at.tolist()):
             first = max(0, start - int(starts[doc]))
-            spans[doc].append((first, min(int(sizes[doc]), start - int(starts[doc]) + len(words))))
+            spans[doc].append((first, min(int(sizes[doc]), start - int(starts[doc]) + len(terms))))
             found[doc].update(items)
     hits = [[{"start": a, "end": b} for a, b in _merged(spans[d])] if d in spans else [] for d in range(len(sizes))]
     return pd.DataFrame({"row": block.rows, "n_words": sizes, "hits": hits,
@@ -182,6 +197,9 @@ def search(index: DataFrame, windows: DataFrame, slop: int = 0, part_bytes: int
                     yield _search_block(block, shared.value, slop)
 
         hits = index.mapInPandas(look, HITS_SCHEMA)
+        if parts > 1:  # so that no two parts stay in memory
+            hits = stored(hits, "part-hits")
+            shared.unpersist()
         found = hits if found is None else found.unionByName(hits)
     if parts == 1:
         return found

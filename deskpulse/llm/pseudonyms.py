@@ -41,6 +41,9 @@ IBAN_LENGTHS = {country: length for length, countries in {
     26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
     31: "MT SC", 32: "LC", 33: "RU",
 }.items() for country in countries.split()}
+#: Telephone country codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_COUNTRIES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                          "81 82 84 86 90 91 92 93 94 95 98".split())
 LIKELY = re.compile(r"@|\d\.?\d|(?i:secret|passw|token|key)")
 
 
@@ -143,7 +146,7 @@ def _date(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in re.split(r"\D", text)]
     year_first = parts[0] > 31
     month_first = not year_first and "/" in text and parts[1] > 12
-    year, month, day = parts if year_first else (parts[2], parts[0], parts[1]) if month_first else reversed(parts)
+    year, month, day = parts if year_first else (parts[2], parts[0], parts[1]) if month_first else (parts[2], parts[1], parts[0])
     try:
         at = date(year, month, day).toordinal()
     except ValueError:
@@ -153,16 +156,19 @@ def _date(text: str, key: bytes) -> str | None:
     while True:
         at = FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
         new = date.fromordinal(at)
-        if not month_first or new.day > 12:  # up to 12 it would read as day/month/year, and could equal another date's pseudonym
+        if (new.day > 12) == (day > 12):  # else month/day/year could turn into what reads as day/month/year
             break
     return _refill(text, new.strftime("%Y%m%d" if year_first else "%m%d%Y" if month_first else "%d%m%Y"))
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    if not 8 <= sum(ch.isdigit() for ch in text) <= 15:
+    digits = re.sub(r"\D", "", text)
+    if not 8 <= len(digits) <= 15:
         return None
-    prefix = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    return prefix + permute_text(text[len(prefix) :], key, "phone")
+    # Numbers without a plus are North American, whose country code is 1.
+    shown = 0 if text[0] != "+" else 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3
+    country = digits[:shown] or "1"
+    return _refill(text, digits[:shown] + permute_text(digits[shown:], key, "phone" + country))
 
 
 def _email(text: str, key: bytes) -> str:
@@ -222,6 +228,7 @@ def pseudonymise(docs: DataFrame, text: str, key: str) -> DataFrame:
     numbers, IPv4 addresses, US social security numbers, IBANs, calendar dates
     from 1900 to 2099, and values assigned to names like token or password.
     Dates with slashes are day/month/year, or month/day/year if only that is valid.
+    A date, phone number, card or IBAN has one pseudonym however it is written.
     Values that fail validation stay as they are.  Null texts stay null; they
     and texts without personal data have an empty map.  A column named pii in
     the input is replaced.

@@ -7,6 +7,7 @@ operator's result, with digests in place of long texts and token lists.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from deskpulse.llm.tokens import token_count
 from deskpulse.llm.url_rules import judge_urls
 from deskpulse.sources.tables import read_table
 
+PSEUDONYM_KEY = "spark.deskpulse.pseudonymKey"
 VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -51,9 +53,14 @@ def vocabulary_path(name: str = VOCABULARY) -> str:
 def pseudonym_key(spark: SparkSession) -> str:
     """Secret key of the pseudonyms: the session setting spark.deskpulse.pseudonymKey.
 
-    Without it a public key is used, good only for trying the job out.
+    If it isn't set, a random key is drawn for the session, so nobody can undo
+    the pseudonyms, and those of two sessions aren't linked.
     """
-    return spark.conf.get("spark.deskpulse.pseudonymKey", "public example key")
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_KEY, key)
+    return key
 
 
 def good_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Exact token ids and counts of texts of any length.
 
 Texts up to `CHUNK` characters are encoded at once.  Longer ones are encoded
-in overlapping chunks that are spliced where both encodings must agree: at a
-space or line break after a visible character.  The split pattern of a
-byte-level vocabulary never joins a visible character with the white space
-after it, so each text position of that kind starts a new piece whatever
-stands before it.  If an overlap holds no such position (a long run without
-spaces), it is widened, up to the whole chunk.
+in overlapping chunks that are spliced where both encodings must agree: where
+the split pattern of a byte-level vocabulary always cuts, whatever stands
+before.  That is after a letter or digit that isn't followed by another, and
+between punctuation and a letter, digit or space, so texts of any script have
+such places.  If an overlap holds none, it is widened, up to the whole chunk.
+A run of letters alone has none at all; it grows by doubling, so the work stays
+in proportion to its length.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 CHUNK = 50_000
 OVERLAP = 200
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# An apostrophe may belong to the letters after it, as in 's.  (?r) searches from the end.
+SEAM = regex.compile(r"(?r)(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N}'])(?=[ \n\p{L}\p{N}])")
 
 
 class Vocabulary(NamedTuple):
@@ -69,15 +73,9 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def _seam(text: str, low: int, high: int) -> int:
-    """Last position in (low, high) where white space follows a visible character, or -1."""
-    at = high
-    while at > low + 1:
-        at = max(text.rfind(" ", low + 1, at), text.rfind("\n", low + 1, at))
-        if at < 0:
-            return -1
-        if not text[at - 1].isspace():
-            return at
-    return -1
+    """Last position in (low, high) where the split pattern always cuts, or -1."""
+    found = SEAM.search(text, low + 1, high)
+    return found.start() if found and low < found.start() < high else -1
 
 
 def _tokens_before(ids: np.ndarray, widths: np.ndarray, n_bytes: int) -> int:
@@ -90,10 +88,12 @@ def _tokens_before(ids: np.ndarray, widths: np.ndarray, n_bytes: int) -> int:
 def encode(text: str, vocabulary: Vocabulary, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
     """Token ids of the whole text; special strings in it become their special ids."""
     to_ids = lambda part: vocabulary.encoding.encode_to_numpy(part, allowed_special="all")
+    # One of two chunks must hold a special string in full.
+    overlap = max(overlap, *map(len, vocabulary.encoding.special_tokens_set), 1)
     start, end = 0, min(chunk, len(text))
     left, done = to_ids(text[:end]), []
     while end < len(text):
-        further, width = min(end + chunk, len(text)), overlap
+        further, width = min(end + max(chunk, end - start), len(text)), overlap
         while True:
             begin = max(start, end - width)
             right = to_ids(text[begin:further])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
-from deskpulse.llm.contamination import build_index, find_contamination, item_windows, search
+from deskpulse.llm.contamination import _compile, build_index, find_contamination, item_windows, search
 from tests.llm.rows import DOCS, odd_documents, prose
 
 ITEMS = "item_id long, text string"
@@ -80,3 +81,17 @@ def test_empty_tables(spark, benchmark, documents):
     docs, items = spark.createDataFrame(documents, DOCS), spark.createDataFrame(benchmark, ITEMS)
     assert find_contamination(docs.limit(0), "text", items, "text", "item_id").collect() == []
     assert all(r.hits == [] for r in find_contamination(docs, "text", items.limit(0), "text", "item_id").collect())
+
+
+def test_large_ids_stay_exact_beside_nulls(spark):
+    large = 2**60 + 1
+    passage = prose(41, 30)
+    items = spark.createDataFrame([(large, passage), (None, passage)], ITEMS).coalesce(1)
+    docs = spark.createDataFrame([(1, passage)], "doc_id long, text string")
+    assert find_contamination(docs, "text", items, "text", "item_id").first()["items"] == [large]
+
+
+def test_blocks_pass_over_windows_they_cannot_hold():
+    windows = _compile([(f"common words {i} {'x' * (i % 3 + 1)}".encode(), i) for i in range(1000)])
+    held = np.array([w in (b"common", b"words", b"x", b"7", b"9") for w in windows.vocabulary])
+    assert [windows.items[n] for n in windows.within(held)] == [[9]]

@@ -93,3 +93,24 @@ def test_table(spark):
     one, two = (next(r.text for r in found if r.doc_id == i) for i in (400, 401))
     assert one.split()[1] == two.split()[1][:-1] != "a@b.org"
     assert pseudonymise(docs.limit(0), "text", "k").collect() == []
+
+
+def test_one_value_has_one_pseudonym_however_written():
+    from datetime import date, timedelta
+
+    from deskpulse.llm.pseudonyms import pseudonym
+
+    seen = set()
+    for n in range(0, 73_000, 97):
+        day = date(1900, 1, 1) + timedelta(days=n)
+        new = pseudonym("date", day.strftime("%Y-%m-%d"), b"key")
+        year, month, dom = new.split("-")
+        assert pseudonym("date", day.strftime("%d.%m.%Y"), b"key") == f"{dom}.{month}.{year}"
+        if day.day > 12:
+            assert pseudonym("date", day.strftime("%m/%d/%Y"), b"key") == f"{month}/{dom}/{year}"
+        seen.add(new)
+    assert len(seen) == len(range(0, 73_000, 97))
+    digits = lambda text: "".join(ch for ch in pseudonym("phone", text, b"key") if ch.isdigit())
+    assert digits("+44 20 7946 0958") == digits("+442079460958") == digits("+44-20-7946-0958")
+    assert digits("+442079460958").startswith("44")
+    assert digits("+1 555 123 4567") == "1" + digits("555-123-4567") == "1" + digits("(555) 123-4567")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -33,10 +35,19 @@ def test_short_chunks_give_the_same_ids(text):
 
 
 def test_long_texts():
-    for text in (prose(1, 40_000), "a" * 120_000, " " * 120_000, "ab " * 60_000, "é\n" * 60_000, "中" * 60_000):
+    for text in (prose(1, 40_000), "a" * 120_000, " " * 120_000, "ab " * 60_000, "é\n" * 60_000, "中" * 60_000, "中文，字。" * 30_000, "7,5;" * 40_000):
         assert encode(text, load_vocabulary(PATH)).tolist() == expected(text)
 
 
+def test_time_follows_length_without_white_space():
+    text, vocabulary = "".join(random.Random(1).choices("天地玄黄宇宙洪荒日月盈昃，。", k=1_000_000)), load_vocabulary(PATH)
+    start = time.process_time()
+    whole = vocabulary.encoding.encode_to_numpy(text, allowed_special="all")
+    middle = time.process_time()
+    assert (encode(text, vocabulary) == whole).all()
+    assert time.process_time() - middle < 5 * (middle - start) + 1
+
+
 def test_counts_and_ids_of_a_table(spark):
     rows = odd_documents()
     docs = spark.createDataFrame(rows, DOCS)
