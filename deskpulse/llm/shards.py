@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
 
-SPLIT_SHARE = 0.01  # groups of up to this share of a shard are kept whole
 
-
-def assign_shards(rows: DataFrame, size: str, shards: int, group: str) -> DataFrame:
+def assign_shards(rows: DataFrame, size: str, shards: int, group: str, whole_share: float = 0.01) -> DataFrame:
     """Add shard (0 to `shards` - 1) and slot (place in the shard, from 0 without gaps).
 
     Rows with an equal `group` stand together, so at most `shards` - 1 groups
-    meet a cut.  Those of up to SPLIT_SHARE of a shard go to one side whole;
+    meet a cut.  Those of up to `whole_share` of a shard go to one side whole;
     larger ones are cut, as shards of equal size matter more.  Shards differ by
     no more than that share and one row.  A null size counts as 0, null groups
     as one group.  Columns named shard or slot in the input are replaced.
@@ -50,7 +48,7 @@ def assign_shards(rows: DataFrame, size: str, shards: int, group: str) -> DataFr
         F.min("_cut").alias("_from"), F.max("_cut").alias("_to"), F.min("_start").alias("_start"), F.sum("_size").alias("_bytes")
     )
     moved = stored(  # at most one group per cut
-        groups.filter((F.col("_from") < F.col("_to")) & (F.col("_bytes") <= SPLIT_SHARE * total / shards)).select(
+        groups.filter((F.col("_from") < F.col("_to")) & (F.col("_bytes") <= whole_share * total / shards)).select(
             F.col("_group").alias("_whole"), shard_at(F.col("_start") + F.col("_bytes") / 2).alias("_side")
         ),
         "undivided-groups",

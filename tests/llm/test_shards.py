@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from deskpulse.llm.shards import SPLIT_SHARE, assign_shards
+from deskpulse.llm.shards import assign_shards
 
 SCHEMA = "id long, size long, text string, shard string"
 
@@ -26,7 +26,7 @@ def test_equal_sizes_with_a_hot_group(spark):
     assert sorted(r.id for r in found) == list(range(12_000))
     sizes = check(found, 16)
     target = sum(r[1] for r in rows) / 16
-    assert max(abs(s - target) for s in sizes.values()) <= SPLIT_SHARE * target * 2 + 1000
+    assert max(abs(s - target) for s in sizes.values()) <= 0.01 * target * 2 + 1000
     places = defaultdict(set)
     for row in found:
         places[row.text].add(row.shard)
