@@ -37,25 +37,36 @@ DATE_SHAPES = (
 OTHER_SHAPE = "OTHER / UNKNOWN"
 
 
+def _rows(name: str) -> F.Column:
+    return F.count(F.lit(1)).cast("long").alias(name)
+
+
 def row_count(raw: DataFrame) -> DataFrame:
     """One row: total_rows_loaded."""
-    return raw.agg(F.count(F.lit(1)).cast("long").alias("total_rows_loaded"))
+    return raw.agg(_rows("total_rows_loaded"))
 
 
 def key_uniqueness(raw: DataFrame, key: str = "sys_id") -> DataFrame:
     """One row: total_rows, unique_sys_ids (exact, NULL excluded), duplicate_sys_ids."""
-    out = raw.agg(
-        F.count(F.lit(1)).cast("long").alias("total_rows"),
-        F.count_distinct(F.col(key)).cast("long").alias("unique_sys_ids"),
-    )
-    return out.withColumn("duplicate_sys_ids", (F.col("total_rows") - F.col("unique_sys_ids")).cast("long"))
+    out = raw.agg(_rows("total_rows"), _unique_keys(key))
+    return _with_duplicates(out)
+
+
+def _unique_keys(key: str) -> F.Column:
+    return F.count_distinct(F.col(key)).cast("long").alias("unique_sys_ids")
+
+
+def _with_duplicates(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("duplicate_sys_ids", (F.col("total_rows") - F.col("unique_sys_ids")).cast("long"))
 
 
 def blank_audit(raw: DataFrame, columns: Sequence[tuple[str, str]] = BLANK_AUDIT_COLUMNS) -> DataFrame:
     """One row: per audited column, rows that are NULL or only spaces.  NULLs on empty input."""
-    return raw.agg(
-        *[F.sum(F.when(blank(src), 1).otherwise(0)).cast("long").alias(name) for name, src in columns]
-    )
+    return raw.agg(*_blank_counts(columns))
+
+
+def _blank_counts(columns: Sequence[tuple[str, str]]) -> list[F.Column]:
+    return [F.sum(F.when(blank(src), 1).otherwise(0)).cast("long").alias(name) for name, src in columns]
 
 
 def value_frequencies(raw: DataFrame, column: str) -> DataFrame:
@@ -63,7 +74,7 @@ def value_frequencies(raw: DataFrame, column: str) -> DataFrame:
     then by value ascending with NULL first."""
     return (
         raw.groupBy(column)
-        .agg(F.count(F.lit(1)).cast("long").alias("count"))
+        .agg(_rows("count"))
         .orderBy(F.col("count").desc(), F.col(column).asc_nulls_first())
     )
 
@@ -86,9 +97,13 @@ def sla_flag_frequencies(raw: DataFrame) -> DataFrame:
 
 def resolved_missing_date(raw: DataFrame) -> DataFrame:
     """One row: finished raw rows whose resolution date is blank or a placeholder."""
+    return raw.agg(_missing_dates())
+
+
+def _missing_dates() -> F.Column:
     finished = fold_lower("state").isin("resolved", "closed")
     missing = blank("resolved_at") | fold_lower("resolved_at").isin(*PROFILE_PLACEHOLDERS)
-    return raw.agg(F.count_if(finished & missing).cast("long").alias("resolved_missing_date"))
+    return F.count_if(finished & missing).cast("long").alias("resolved_missing_date")
 
 
 def date_shape(c: str, shapes=DATE_SHAPES) -> F.Column:
@@ -104,11 +119,43 @@ def date_format_profile(raw: DataFrame, column: str = "opened_at") -> DataFrame:
     """Rows per opening date shape, most frequent first, then label ascending."""
     return (
         raw.groupBy(date_shape(column).alias("date_format"))
-        .agg(F.count(F.lit(1)).cast("long").alias("count"))
+        .agg(_rows("count"))
         .orderBy(F.col("count").desc(), F.col("date_format").asc())
     )
 
 
+def audit_counts(raw: DataFrame) -> DataFrame:
+    """One row with the counts behind all one-row audits, from a single scan."""
+    return raw.agg(_rows("total_rows"), _unique_keys("sys_id"), *_blank_counts(BLANK_AUDIT_COLUMNS), _missing_dates())
+
+
+def audit_frequencies(raw: DataFrame) -> DataFrame:
+    """Rows per field and value behind all frequency audits, from a single scan."""
+    values = {c: F.col(c) for c in ("priority", "state", "category", "sla_breached")} | {"date_format": date_shape("opened_at")}
+    pairs = raw.select(F.inline(F.array(*[F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in values.items()])))
+    return pairs.groupBy("field", "value").agg(_rows("count"))
+
+
+def audits_from(counts: DataFrame, frequencies: DataFrame) -> dict[str, DataFrame]:
+    """The nine audits of the raw export by name, in run order, from what `audit_counts` and `audit_frequencies` return."""
+
+    def ranked(field: str) -> DataFrame:
+        rows = frequencies.filter(F.col("field") == field).select(F.col("value").alias(field), "count")
+        return rows.orderBy(F.col("count").desc(), F.col(field).asc_nulls_first())
+
+    return {
+        "row_count": counts.select(F.col("total_rows").alias("total_rows_loaded")),
+        "key_uniqueness": _with_duplicates(counts.select("total_rows", "unique_sys_ids")),
+        "blank_audit": counts.select(*[name for name, _ in BLANK_AUDIT_COLUMNS]),
+        "priority_frequencies": ranked("priority"),
+        "state_frequencies": ranked("state"),
+        "category_frequencies": ranked("category"),
+        "resolved_missing_date": counts.select("resolved_missing_date"),
+        "date_format_profile": ranked("date_format"),
+        "sla_flag_frequencies": ranked("sla_breached"),
+    }
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """One row per column: nulls, blanks (white space only), exact distinct values, longest value.
 

@@ -14,19 +14,6 @@ from deskpulse.plans.workspace import Workspace
 from deskpulse.sources import export_report_csv as write_csv
 from deskpulse.sources import load_incidents_csv, read_report_csv
 
-# Audits of the staged export, in run order.
-AUDITS = (
-    ("row_count", profiling.row_count),
-    ("key_uniqueness", profiling.key_uniqueness),
-    ("blank_audit", profiling.blank_audit),
-    ("priority_frequencies", profiling.priority_frequencies),
-    ("state_frequencies", profiling.state_frequencies),
-    ("category_frequencies", profiling.category_frequencies),
-    ("resolved_missing_date", profiling.resolved_missing_date),
-    ("date_format_profile", profiling.date_format_profile),
-    ("sla_flag_frequencies", profiling.sla_flag_frequencies),
-)
-
 # Reports over the clean table, in run order, with the sort that gives their line order.
 REPORTS = (
     ("breach_by_priority", reports.breach_by_priority),
@@ -44,7 +31,10 @@ def _run(ws: Workspace, staged: DataFrame, clean_table: Callable[[], DataFrame])
     def keep(name: str, result: DataFrame) -> DataFrame:
         return ws.save(result.coalesce(1), name)  # a few rows, in one file to keep their order
 
-    results = {name: keep(name, audit(staged)) for name, audit in AUDITS}
+    # Two scans of the staged rows serve all nine audits.
+    counts = ws.save(profiling.audit_counts(staged), "audit_counts")
+    frequencies = ws.save(profiling.audit_frequencies(staged), "audit_frequencies")
+    results = {name: keep(name, audit) for name, audit in profiling.audits_from(counts, frequencies).items()}
     clean = clean_table()
     results["verify_clean"] = keep("verify_clean", profiling.verify_clean(clean))
     return results | {name: keep(name, report(clean)) for name, report in REPORTS}

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import audit as audit_ops
 from deskpulse.plans import core
 from deskpulse.plans.workspace import Workspace, table_version
 from deskpulse.sources import read_table
 from deskpulse.streaming import audit as audit_stream_ops
 from deskpulse.streaming import deltas as delta_stream_ops
+from deskpulse.streaming import sessions as session_stream_ops
 from deskpulse.streaming.tables import KeyedTable
 
 
@@ -71,15 +71,22 @@ def stream_team_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_breach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts from the streamed ticket status and the clean priorities, written once per ticket."""
     status = _status(spark, source_dir)
-    ws = Workspace(spark, source_dir)
     alerts = audit_stream_ops.breach_alerts(status, core.build_clean(spark, source_dir))
-    return ws.save(alerts, "breach_alerts")
+    path, _ = _paths(Workspace(spark, source_dir), "breach_alerts")
+    log = KeyedTable(spark, path, ["sys_id"])
+    audit_stream_ops.record_alerts(alerts, log)
+    return audit_stream_ops.read_alerts(log)
 
 
 def agent_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions over the events ingested from the stream (a late event can merge two sessions)."""
     events = ingest_audit_stream(spark, source_dir)
-    return audit_ops.agent_activity_sessions(events)
+    ws = Workspace(spark, source_dir)
+    ingested, _ = _paths(ws, "audit_events")
+    path, ck = _paths(ws, "sessions")
+    table = KeyedTable(spark, path, session_stream_ops.KEY)
+    session_stream_ops.stream_sessions(spark.readStream.schema(events.schema).parquet(ingested), events, table, ck)
+    return session_stream_ops.read_sessions(table)
 
 
 def stream_incident_deltas(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -145,3 +145,33 @@ def breach_alerts(status: DataFrame, clean: DataFrame) -> DataFrame:
         & (F.col("first_resolved_at").isNull() | (F.col("first_resolved_at") > F.col("due_at")))
     )
     return alerts.select("sys_id", "priority", "due_at", F.col("first_resolved_at").alias("resolved_at"))
+
+
+def record_alerts(alerts: DataFrame, log: KeyedTable) -> None:
+    """Write the alerts that `log` lacks, one row each; those already there are left alone.
+
+    A ticket gets another row only if its alert has changed since, for example
+    by being resolved, or no longer holds because of a late event (`active`
+    false).
+    """
+    now = alerts.withColumn("active", F.lit(True)).persist()
+    if log.exists():
+        known = log.read().persist()
+        number = known.agg(F.max("recorded_in")).first()[0]
+        number = 0 if number is None else number + 1
+        same = [F.col(f"now.{c}").eqNullSafe(F.col(f"known.{c}")) for c in now.columns]
+        added = now.alias("now").join(known.alias("known"), same, "left_anti")
+        gone = known.filter("active").join(now, "sys_id", "left_anti").withColumn("active", F.lit(False))
+        changes = added.unionByName(gone.select(*now.columns)).persist()
+    else:
+        number, known, changes = 0, None, now
+    if known is None or not changes.isEmpty():
+        log.upsert(changes.withColumn("recorded_in", F.lit(number).cast("long")), number)
+    for frame in (now, known, changes):
+        if frame is not None:
+            frame.unpersist()
+
+
+def read_alerts(log: KeyedTable) -> DataFrame:
+    """The alerts that hold, one row per ticket."""
+    return log.read().filter("active").drop("active", "recorded_in")

@@ -215,3 +215,74 @@ def test_streams_follow_added_and_replaced_files(spark, data_root, scratch):
     check()
     assert streams.Workspace(spark, scratch).stream_folder("incident_audit") != first
     assert core.build_clean(spark, scratch).count() == core.clean_incidents(spark, scratch).count()
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], compact_after=3)
+    for batch in range(8):
+        table.upsert(spark.createDataFrame([(batch % 2, batch), (9, batch)], "k int, v int"), batch)
+    latest = {0: 6, 1: 7, 9: 7}
+    assert {r.k: r.v for r in table.read().collect()} == latest
+    folder = table._current()[1]
+    assert folder != table.path and spark.read.parquet(folder).count() < 16
+    table.upsert(spark.createDataFrame([(1, 7), (9, 7)], "k int, v int"), 7)  # the last batch again, after a crash
+    assert {r.k: r.v for r in table.read().collect()} == latest
+
+    def crash(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", crash)  # the copy is written, the switch is not
+    try:
+        table.compact(8)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert table._current()[1] == folder and {r.k: r.v for r in table.read().collect()} == latest
+
+
+def test_sessions_close_once_and_late_events_correct_them(spark, scratch):
+    from deskpulse.streaming import sessions
+
+    t = dt.datetime(2024, 1, 1, 23, 0)
+    schema = "audit_id long, changed_by string, changed_at timestamp, sys_id string"
+    # Made-up events: minutes after the start, per user.
+    parts = [
+        [(1, "amy", 0, "A"), (2, "amy", 20, "B"), (3, "bob", 5, "A"), (4, None, 7, "A")],
+        [(5, "amy", 80, "A"), (6, "bob", 90, "C")],
+        [(7, "cy", 300, "D")],
+        [(8, "amy", 50, "B"), (9, "bob", -60, "C")],  # late: joins two closed sessions of amy, opens an earlier one of bob
+        [(10, "cy", 330, "D"), (11, "cy", 361, "D")],
+    ]
+    table = KeyedTable(spark, f"{scratch}/sessions", sessions.KEY)
+    seen = []
+    for rows in parts:
+        rows = [(i, who, t + dt.timedelta(minutes=m), ticket) for i, who, m, ticket in rows]
+        seen += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+        events = spark.read.schema(schema).parquet(f"{scratch}/events")
+        sessions.stream_sessions(spark.readStream.schema(schema).parquet(f"{scratch}/events"), events, table, f"{scratch}/ck")
+        want = audit_ops.agent_activity_sessions(spark.createDataFrame(seen, schema))
+        got = sessions.read_sessions(table)
+        ok, why = same_rows(got.collect(), want.select(*got.columns).collect())
+        assert ok, why
+    log = spark.read.parquet(table.path).filter("active and closed").groupBy(*sessions.KEY).count()
+    amy = t, t + dt.timedelta(minutes=80)
+    assert {(r.changed_by, r.session_start): r["count"] for r in log.collect()} == {
+        ("amy", amy[0]): 2, ("amy", amy[1]): 1, ("bob", t + dt.timedelta(minutes=5)): 1,
+        ("bob", t + dt.timedelta(minutes=90)): 1, ("bob", t - dt.timedelta(minutes=60)): 1, ("cy", t + dt.timedelta(minutes=300)): 1,
+    }
+    # The last batch again, as after a crash before its commit.
+    before = sessions.read_sessions(table).collect()
+    sessions.update_sessions(spark.createDataFrame(rows, schema), 4, events, table)
+    assert sessions.read_sessions(table).collect() == before
+
+
+def test_alerts_are_written_once(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    schema = "sys_id string, priority string, due_at timestamp, resolved_at timestamp"
+    log = KeyedTable(spark, f"{scratch}/alerts", ["sys_id"])
+    a, b, b_done, c = ("A", "High", t, None), ("B", "Low", t, None), ("B", "Low", t, t + dt.timedelta(days=1)), ("C", "Low", t, None)
+    for alerts, rows_written in (([a, b], 2), ([a, b], 2), ([a, b_done, c], 4), ([b_done, c], 5), ([a, b_done, c], 6)):
+        stream_ops.record_alerts(spark.createDataFrame(alerts, schema), log)
+        assert sorted(tuple(r) for r in stream_ops.read_alerts(log).collect()) == alerts
+        assert spark.read.parquet(log.path).count() == rows_written
