@@ -6,10 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions import parse_ticket_time
+from deskpulse.functions import is_finished, parse_ticket_time
 from deskpulse.operators.reports import finished
 
 CATEGORICAL = ("priority", "category", "assignment_group", "open_weekday", "open_hour")
@@ -50,15 +51,8 @@ def breach_risk_pipeline(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_breach_risk(clean: DataFrame, reg: float = 0.01) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training folds; return the model and the scored held-out tickets."""
-    rows = held_out(training_rows(clean))
-    model = breach_risk_pipeline(reg).fit(rows.filter(~F.col("held_out")))
-    return model, model.transform(rows.filter(F.col("held_out")))
-
-
-def breach_risk_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
-    """Train the breach-risk model and report held-out quality: one row per metric.
+def train_breach_risk(clean: DataFrame, reg: float = 0.01) -> tuple[PipelineModel, DataFrame]:
+    """Train the breach-risk model; return it and its held-out quality, one row per metric.
 
     Metrics: area under the ROC curve, accuracy at probability 0.5, the
     held-out breach rate (the accuracy of always answering the majority
@@ -86,7 +80,14 @@ def breach_risk_model(clean: DataFrame, reg: float = 0.01) -> DataFrame:
         ).alias("m")
     ).select("m.*")
     train_line = train_rows.select(F.lit("train_rows").alias("metric"), F.col("train_rows").alias("value"))
-    return longform.unionByName(train_line)
+    return model, longform.unionByName(train_line)
+
+
+def breach_risk(model: PipelineModel, clean: DataFrame) -> DataFrame:
+    """Unfinished tickets with the probability that they breach, riskiest first."""
+    scored = model.transform(opening_features(clean.filter(~F.coalesce(is_finished(), F.lit(False)))))
+    risk = F.get(vector_to_array("probability"), F.lit(1)).alias("breach_risk")
+    return scored.select("sys_id", "priority", "assignment_group", risk).orderBy(F.col("breach_risk").desc(), "sys_id")
 
 
 def weekly_team_history(clean: DataFrame) -> DataFrame:

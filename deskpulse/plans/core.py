@@ -7,6 +7,8 @@ is built once per run and input folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,6 +319,22 @@ late_event_report = _audit("late_event_report")
 backlog_snapshot_daily = _audit("backlog_snapshot_daily")
 audit_export_state_check = _audit("audit_export_state_check", with_clean=True)
 breach_hours_by_holding_team = _audit("breach_hours_by_holding_team", with_clean=True)
+
+
+def unresolved_share_by_age(spark, source_dir):
+    from deskpulse.operators import insights
+
+    return insights.unresolved_share_by_age(audit_events(spark, source_dir), build_clean(spark, source_dir))
+
+
+def repair_missing_dates(spark, source_dir):
+    """Store the finished tickets with repaired dates as a table and return it."""
+    from deskpulse.operators import insights
+
+    repaired = insights.repair_missing_dates(build_clean(spark, source_dir), audit_events(spark, source_dir))
+    return Workspace(spark, source_dir).save(repaired, "incidents_repaired")
+
+
 agent_activity_sessions_batch = _audit("agent_activity_sessions")
 
 
@@ -380,10 +398,41 @@ def export_report_csv(spark, source_dir):
 
 # --- models ---------------------------------------------------------------------------
 
+def _risk_model(spark, source_dir):
+    """Quality of the breach-risk model for this state of the export and the folder it is saved in; trained if there is none."""
+    from deskpulse.operators import models
+
+    ws = Workspace(spark, source_dir)
+    name = f"breach_risk_model_{table_version(spark, source_dir, 'incident_export')}"
+    if not ws.exists(name):
+        model, quality = models.train_breach_risk(build_clean(spark, source_dir))
+        folder = ws.path(f"breach_risk_model/{uuid.uuid4().hex}")
+        model.save(folder)
+        ws.save(quality.withColumn("folder", F.lit(folder)), name)
+    return ws.table(name)
+
+
 def breach_risk_model(spark, source_dir):
+    """Train and save the model that tells a ticket's breach risk when it is opened; return its held-out quality."""
+    return _risk_model(spark, source_dir).drop("folder")
+
+
+def breach_risk_of_open_tickets(spark, source_dir):
+    """Unfinished tickets scored by the saved breach-risk model."""
+    from pyspark.ml import PipelineModel
+
     from deskpulse.operators import models
 
-    return models.breach_risk_model(build_clean(spark, source_dir))
+    model = PipelineModel.load(_risk_model(spark, source_dir).first().folder)
+    return models.breach_risk(model, build_clean(spark, source_dir))
+
+
+def risk_features_at_opening(spark, source_dir):
+    """Store the feature table for breach prediction and return it."""
+    from deskpulse.operators import features
+
+    table = features.risk_features_at_opening(export_table(spark, source_dir))
+    return Workspace(spark, source_dir).save(table, "risk_features")
 
 
 def resolution_hours_forecast(spark, source_dir):
@@ -406,3 +455,9 @@ def breach_by_policy_target(spark, source_dir):
     from deskpulse.operators import enrichment
 
     return enrichment.breach_by_policy_target(build_clean(spark, source_dir), read_table(spark, source_dir, "sla_policy"))
+
+
+def breach_rate_change_drivers(spark, source_dir):
+    from deskpulse.operators import insights
+
+    return insights.breach_rate_change_drivers(build_clean(spark, source_dir))

@@ -107,6 +107,35 @@ def sla_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def _measures(name: str, report: DataFrame, value: str) -> DataFrame:
+    """A report as one row per group and numeric column: report, group_1, group_2, measure and the column `value`."""
+    groups = [F.col(c) for c, kind in report.dtypes if kind == "string" and c != "risk_tier"]
+    groups += [F.lit(None).cast("string")] * (2 - len(groups))
+    numbers = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias(value)) for c, kind in report.dtypes if kind != "string"]
+    return report.select(
+        F.lit(name).alias("report"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(F.array(*numbers))
+    )
+
+
+def refresh_reports_after_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the incremental exports, save the six reports on the merged tickets as CSV, and show what changed.
+
+    One row per report, group and measure, with its value over the full
+    export alone (value_before) and over the merged tickets (value_after).
+    """
+    ws = Workspace(spark, source_dir)
+    before, after = core.build_clean(spark, source_dir), core.merge_incident_deltas(spark, source_dir)
+    both = None
+    for name, report in REPORTS:
+        new = ws.save(report(after).coalesce(1), f"refreshed_{name}")  # a few rows, in one file to keep their order
+        write_csv(new, ws.path(f"refreshed/{name}"), replace=True)
+        values = _measures(name, report(before), "value_before").unionByName(
+            _measures(name, new, "value_after"), allowMissingColumns=True)
+        both = values if both is None else both.unionByName(values)
+    keys = ["report", "group_1", "group_2", "measure"]
+    return both.groupBy(*keys).agg(*[F.max(v).alias(v) for v in ("value_before", "value_after")]).orderBy(*keys)
+
+
 def export_reports(spark: SparkSession, source_dir: str, folder: str | None = None) -> dict[str, str]:
     """Write the six reports as CSV folders; return name -> folder.
 

@@ -23,10 +23,15 @@ def test_model_learns_planted_signal(spark):
     # Made-up tickets: critical ones always breach, low ones never do.
     rows = [_ticket(i, "P1" if i % 2 else "low", 10 if i % 2 else 1) for i in range(400)]
     clean = cleaning.clean_incidents(export_rows(spark, rows))
-    metrics = {r.metric: r.value for r in models.breach_risk_model(clean).collect()}
+    model, quality = models.train_breach_risk(clean)
+    metrics = {r.metric: r.value for r in quality.collect()}
     assert metrics["auc"] > 0.95
     assert metrics["accuracy"] > 0.95
     assert metrics["test_rows"] + metrics["train_rows"] == 400
+    opened = [_ticket(i, "P1" if i % 2 else "low", 1) | dict(state="New") for i in range(500, 506)]
+    scored = models.breach_risk(model, cleaning.clean_incidents(export_rows(spark, rows[:5] + opened))).collect()
+    assert [int(r.sys_id[1:]) % 2 for r in scored] == [1, 1, 1, 0, 0, 0]
+    assert min(r.breach_risk for r in scored[:3]) > 0.5 > max(r.breach_risk for r in scored[3:])
 
 
 def test_forecast_matches_least_squares(spark):
