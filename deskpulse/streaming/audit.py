@@ -17,6 +17,7 @@ from deskpulse.plans.workspace import has_table
 from deskpulse.streaming.tables import KeyedTable
 
 BUCKET = "_bucket"
+PARTS = 16  # of a bucket, which different tasks may write
 FINISHED = ("Resolved", "Closed")
 
 
@@ -40,21 +41,25 @@ def ingest_audit_stream(events: DataFrame, table_path: str, checkpoint: str, buc
     micro-batch the earliest copy per audit_id is kept; ids already stored
     are skipped by reading only the id column of the buckets the batch
     touches, so replaying a batch appends nothing twice and a batch never
-    scans the whole table.
+    scans the whole table.  One shuffle, by parts of buckets, brings copies
+    together and keeps the files few.
     """
     spark = events.sparkSession
-    bucket = F.pmod(F.xxhash64("audit_id"), F.lit(buckets)).cast("int")
+    mark = F.pmod(F.xxhash64("audit_id"), F.lit(buckets * PARTS))
+    bucket, part = F.pmod(mark, F.lit(buckets)).cast("int"), F.floor(mark / buckets).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = audit_ops.dedup_events(batch).withColumn(BUCKET, bucket).persist()
+        dealt = batch.withColumn(BUCKET, bucket).withColumn("_part", part).repartition(BUCKET, "_part")
+        first = audit_ops.dedup_events(dealt, BUCKET, "_part").drop("_part")
         new = first
         if has_table(spark, table_path):
+            first = first.persist()
             # At most `buckets` values.
             touched = [r[0] for r in first.select(BUCKET).distinct().collect()]
             seen = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched)).select("audit_id")
             seen = seen.join(first.select("audit_id"), "audit_id", "left_semi")
-            new = first.join(seen, "audit_id", "left_anti")
-        new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
+            new = first.join(seen, "audit_id", "left_anti").hint("rebalance", BUCKET)
+        new.write.mode("append").partitionBy(BUCKET).parquet(table_path)
         first.unpersist()
 
     _run(events.writeStream.foreachBatch(apply), checkpoint)

@@ -58,21 +58,21 @@ def update_sessions(batch: DataFrame, batch_id: int, events: DataFrame, table: K
     (`changed_in`) are looked at again.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    arrived = batch.filter(F.col("changed_by").isNotNull()).select(*EVENT).persist()
+    arrived = batch.filter(F.col("changed_by").isNotNull()).select(*EVENT)
     latest = arrived.agg(F.max("changed_at")).first()[0]
     if latest is None:
-        arrived.unpersist()
         return
     if table.exists():
+        arrived = arrived.persist()
         known = table.read().persist()
         latest = max(latest, known.agg(F.max("session_end")).first()[0] or latest)
-        own = audit_ops.agent_activity_sessions(arrived, gap_minutes)
+        own = audit_ops.work_sessions(arrived, gap_minutes)
         touched = _touched(known.filter(F.col("active") | (F.col("changed_in") == batch_id)), own, gap).persist()
         members = _events_within(events.select(*EVENT), touched).unionByName(arrived).dropDuplicates(["audit_id"])
-        sessions = audit_ops.agent_activity_sessions(members, gap_minutes)
+        sessions = audit_ops.work_sessions(members, gap_minutes)
     else:
         known, touched = None, None
-        sessions = audit_ops.agent_activity_sessions(arrived, gap_minutes)
+        sessions = audit_ops.work_sessions(arrived, gap_minutes)
     closed = F.col("session_end") + gap < F.lit(latest)
     changes = sessions.withColumn("active", F.lit(True))
     if known is not None:

@@ -286,3 +286,15 @@ def test_alerts_are_written_once(spark, scratch):
         stream_ops.record_alerts(spark.createDataFrame(alerts, schema), log)
         assert sorted(tuple(r) for r in stream_ops.read_alerts(log).collect()) == alerts
         assert spark.read.parquet(log.path).count() == rows_written
+
+
+def test_sessions_move_little_data(spark):
+    """Made-up events, in minutes after the start.  Ticket ids move twice: to their slice, and to be counted."""
+    t = dt.datetime(1969, 12, 31, 22, 0)
+    minutes = {"amy": [0, 30, 60, 91, 91, 200, 229, 258], "bob": [5, 119, 121, 150, 181]}
+    rows = [(i, who, t + dt.timedelta(minutes=m), f"T{m % 3}") for who, all_ in minutes.items() for i, m in enumerate(all_)]
+    found = audit_ops.agent_activity_sessions(spark.createDataFrame(rows, "audit_id long, changed_by string, changed_at timestamp, sys_id string"))
+    got = sorted((r.changed_by, (r.session_start - t).seconds // 60, (r.session_end - t).seconds // 60, r.events, r.tickets) for r in found.collect())
+    assert got == [("amy", 0, 60, 3, 1), ("amy", 91, 91, 2, 1), ("amy", 200, 258, 3, 3), ("bob", 5, 5, 1, 1), ("bob", 119, 150, 3, 3), ("bob", 181, 181, 1, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") <= 7  # the others carry a row per slice or session
