@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import briefly_stored, stored
+from deskpulse.llm.storage import LARGE_ROWS, briefly_stored, stored
 
 BLOCK_WORDS = 1_000_000
 BLOCK_ROWS = 100_000
 GAP = 1_000  # unused positions between documents, so that no match spans two; bounds window length plus slop
 PART_BYTES = 64_000_000  # of benchmark windows searched for at once
+BROADCAST_ROWS = 100_000  # documents with hits that may be sent to every executor
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
@@ -57,7 +59,7 @@ def _index_block(rows: list[int], sizes: list[int], words: list[bytes]) -> dict:
 def build_index(docs: DataFrame, text: str, row: str) -> DataFrame:
     """Word positions of all documents, in blocks of about a million words.
 
-    Store the result if it is searched more than once.  `row` is a long that tells rows apart.  Null texts have no words.
+    Store the result, with LARGE_ROWS, if it is searched more than once.  `row` is a long that tells rows apart.  Null texts have no words.
     """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,6 +229,11 @@ def find_contamination(
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     rows = stored(docs.select(F.struct(*kept).alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
     index = build_index(rows.select("_row", F.col(f"_doc.{text}").alias("text")), "text", "_row")
-    with briefly_stored(index, "word-positions") as index:
-        found = stored(search(index, item_windows(benchmark, item_text, item_id, window), slop), "passages")
-    return rows.join(found, F.col("_row") == F.col("row")).select("_doc.*", "n_words", "hits", "items")
+    with briefly_stored(index, "word-positions", **LARGE_ROWS) as index:
+        found = search(index, item_windows(benchmark, item_text, item_id, window), slop)
+        found = stored(found.filter(F.size("hits") > 0).select("row", "hits", "items"), "passages")
+    if found.count() > BROADCAST_ROWS:  # Spark would judge by the files, which are far smaller than the rows in memory
+        found = found.hint("merge")
+    n_words = F.coalesce(F.regexp_count(F.col(f"_doc.{text}"), F.lit(WORD)), F.lit(0)).cast("long")
+    listed = [F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("hits", "items")]
+    return rows.join(found, F.col("_row") == F.col("row"), "left").select("_doc.*", n_words.alias("n_words"), *listed)

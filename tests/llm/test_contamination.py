@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from deskpulse.llm import contamination
 from deskpulse.llm.contamination import _compile, build_index, find_contamination, item_windows, search
+from deskpulse.llm.storage import LARGE_ROWS, briefly_stored
 from tests.llm.rows import DOCS, odd_documents, prose
 
 ITEMS = "item_id long, text string"
@@ -95,3 +99,20 @@ def test_blocks_pass_over_windows_they_cannot_hold():
     windows = _compile([(f"common words {i} {'x' * (i % 3 + 1)}".encode(), i) for i in range(1000)])
     held = np.array([w in (b"common", b"words", b"x", b"7", b"9") for w in windows.vocabulary])
     assert [windows.items[n] for n in windows.within(held)] == [[9]]
+
+
+def test_stored_index_has_small_row_groups(spark):
+    """Else tasks would hold a hundred blocks of a million words at once."""
+    blocks = spark.range(12, numPartitions=1).select(F.expr("transform(sequence(1, 100000), i -> uuid())").cast("string").cast("binary").alias("words"))
+    with briefly_stored(blocks, "blocks", **LARGE_ROWS) as stored_blocks:
+        (file,) = stored_blocks.inputFiles()
+        assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups > 1 and stored_blocks.count() == 12
+
+
+def test_many_documents_with_hits_are_not_broadcast(spark, monkeypatch, benchmark, documents):
+    docs, items = spark.createDataFrame(documents, DOCS), spark.createDataFrame(benchmark, ITEMS)
+    few = find_contamination(docs, "text", items, "text", "item_id")
+    monkeypatch.setattr(contamination, "BROADCAST_ROWS", 1)
+    many = find_contamination(docs, "text", items, "text", "item_id")
+    assert "BroadcastHashJoin" not in many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
