@@ -39,6 +39,8 @@ NOTICE = (
     "under (?:the terms of )?(?:the |an? )?"
 )
 
+SPDX = "spdx license identifier "
+
 #: Sentences of the licences' own texts.
 SENTENCES: dict[str, str] = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -91,7 +93,7 @@ def _named(license: str) -> str:
     return f"{license.removesuffix('-#').lower()}-named"
 
 
-SENTENCES |= {_named(license): f"(?:{NOTICE}|spdx license identifier )(?:{name})(?: license)?" for license, (_, name) in LICENSES.items()}
+SENTENCES |= {_named(license): f"(?:{NOTICE}|{SPDX})(?:{name})(?: license)?" for license, (_, name) in LICENSES.items()}
 
 #: Licence and the sentences that grant it, in order.
 RULES: list[tuple[str, list[str]]] = [
@@ -119,15 +121,17 @@ def normal_form(text: Column) -> Column:
 
     Sentences end after `.`, `!`, `?`, `;` or `:` before white space, at line
     breaks unless the next line goes on with a small letter, and at the end
-    of an SPDX line.
+    of an SPDX line.  Each licence that an SPDX line joins gets a line of its own.
     """
     ended = F.regexp_replace(
         F.translate(text, "#|", "  "),
-        r"(?<=[.!?;:])\s+|\n(?:(?<=SPDX-License-Identifier:[^\n]{0,80}\n)|(?![^\p{L}\p{N}\n]*\p{Ll}))", "|",
+        r"(?<=[.!?;:])\s+|\n(?:(?![^\p{L}\p{N}\n]*\p{Ll})|(?<=SPDX-License-Identifier:[^\n]{0,500}\n))", "|",
     )
     versions = F.regexp_replace(F.lower(ended), r"(?<![\p{L}\d])v?(\d+(?:\.\d+)*)(?![\p{L}\d])", "#$1")
     spaced = F.regexp_replace(versions, r"(?:[^\p{L}\p{N}#|.]|\.(?!\d)|(?<!\d)\.)+", " ")
-    return F.trim(F.regexp_replace(spaced, r" ?\|[ |]*", "|"))
+    sentences = F.trim(F.regexp_replace(spaced, r" ?\|[ |]*", "|"))
+    joined = F.regexp_replace(sentences, f" (?:and|or(?! later)|with) (?<=(?<![^|]){SPDX.strip()}[ |][^|]{{0,500}})", f"|{SPDX}")
+    return F.when(F.contains(text, F.lit("SPDX")), joined).otherwise(sentences)
 
 
 def known_sentences(text: Column) -> Column:
@@ -165,12 +169,11 @@ def find_licenses(docs: DataFrame, text: str) -> DataFrame:
     licenses the licences whose rules match consecutive identifiers, each
     once in order of their names, such as `MIT` or `GPL-3.0`, and permissive
     whether all of them allow commercial use without copyleft (null without a
-    licence).  An SPDX line counts if it names one licence.  Null and empty
+    licence).  An SPDX line may join several licences; those not known are passed over.  Null and empty
     texts have empty lists.  Columns of these names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("license_sentences", "licenses", "permissive")]
-    likely = F.col(text).rlike("(?i)licen[sc]|permi|redistribut|compliance|unencumbered|cc0")
-    identified = F.when(likely, known_sentences(F.col(text))).otherwise(F.array().cast("array<struct<name:string,version:string>>"))
+    identified = F.coalesce(known_sentences(F.col(text)), F.array().cast("array<struct<name:string,version:string>>"))
     found = docs.select(F.struct(*kept).alias("_doc"), identified.alias("_known"))
     listed = F.array_join(F.transform("_known", lambda s: F.concat(s["name"], F.lit("@"), s["version"])), " ")
     found = found.select("_doc", F.col("_known.name").alias("license_sentences"), F.concat(F.lit(" "), listed, F.lit(" ")).alias("_sequence"))

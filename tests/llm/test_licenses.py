@@ -121,3 +121,23 @@ def test_common_notices_with_versions(spark):
     ]
     found = find_licenses(spark.createDataFrame(texts, "text string, expected array<string>"), "text").collect()
     assert [(r.text, r.licenses) for r in found] == texts
+
+
+def test_notices_without_the_word_licence(spark):
+    texts = [
+        ("Released under the GPL 3.0.", ["GPL-3.0"], ["gpl-named"]), ("It rains.\nDistributed under MIT\n", ["MIT"], ["mit-named"]),
+        ("This software is provided 'as is', without any express or implied warranty.", [], ["zlib-warranty"]),
+    ]
+    found = find_licenses(spark.createDataFrame(texts, "text string, licences array<string>, sentences array<string>"), "text").collect()
+    assert [(r.text, r.licenses, r.license_sentences) for r in found] == texts
+
+
+def test_spdx_lines_that_join_licences(spark):
+    texts = [
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nimport os", ["Apache-2.0", "MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) AND BSD-3-Clause */", ["BSD", "GPL-2.0"]),
+        ("# SPDX-License-Identifier: NotKnown OR " + "NotKnownEither OR " * 6 + "Zlib\nand more or less text", ["Zlib"]),
+        ("SPDX-License-Identifier: ISC\nNot under MIT or Zlib and so on", ["ISC"]),
+    ]
+    found = find_licenses(spark.createDataFrame(texts, "text string, expected array<string>"), "text").collect()
+    assert [(r.text, r.licenses) for r in found] == texts
