@@ -10,8 +10,10 @@ word first, so most windows end after one or two short lists.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import LARGE_ROWS, briefly_stored, stored
+from deskpulse.llm.storage import LARGE_ROWS, briefly_stored, small_batches, stored
 
 BLOCK_WORDS = 1_000_000
 BLOCK_ROWS = 100_000
@@ -40,20 +42,37 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(FOLD).split()
 
 
-def _index_block(rows: list[int], sizes: list[int], words: list[bytes]) -> dict:
-    """Inverted file of one block; `words` are those of all its documents in order.
+class _Block:
+    """Inverted file of some documents in the making.
 
-    Positions are kept as differences, which compress well.
+    Words are kept as numbers, as a million of them would take far more memory as objects.
     """
-    gaps = np.repeat(np.arange(len(sizes), dtype=np.int64) * GAP, sizes)
-    codes = pa.array(words, pa.binary()).dictionary_encode()
-    terms, term_of = codes.dictionary.to_pylist(), codes.indices.to_numpy(zero_copy_only=False)
-    order = np.argsort(term_of, kind="stable")
-    return {
-        "rows": rows, "sizes": sizes, "words": b" ".join(terms),
-        "counts": np.bincount(term_of, minlength=len(terms)).astype("<i4").tobytes(),
-        "positions": np.diff((np.arange(len(words)) + gaps)[order], prepend=0).astype("<i4").tobytes(),
-    }
+
+    def __init__(self) -> None:
+        self.rows: list[int] = []
+        self.sizes: list[int] = []
+        self.terms: dict[bytes, int] = defaultdict(count().__next__)
+        self.term_of = array("i")
+
+    def add(self, row: int, text: bytes | None) -> None:
+        words = words_of(text)
+        self.rows.append(row)
+        self.sizes.append(len(words))
+        self.term_of.extend(map(self.terms.__getitem__, words))
+
+    def is_full(self) -> bool:
+        return len(self.term_of) >= BLOCK_WORDS or len(self.rows) >= BLOCK_ROWS
+
+    def finished(self) -> pa.RecordBatch:
+        """The block as one row.  Positions are kept as differences, which compress well."""
+        term_of = np.asarray(self.term_of, dtype=np.int32)
+        gaps = np.repeat(np.arange(len(self.sizes), dtype=np.int64) * GAP, self.sizes)
+        order = np.argsort(term_of, kind="stable")
+        return pa.RecordBatch.from_pydict({
+            "rows": [self.rows], "sizes": [self.sizes], "words": [b" ".join(self.terms)],
+            "counts": [np.bincount(term_of, minlength=len(self.terms)).astype("<i4").tobytes()],
+            "positions": [np.diff((np.arange(len(term_of)) + gaps)[order], prepend=0).astype("<i4").tobytes()],
+        })
 
 
 def build_index(docs: DataFrame, text: str, row: str) -> DataFrame:
@@ -62,22 +81,19 @@ def build_index(docs: DataFrame, text: str, row: str) -> DataFrame:
     Store the result, with LARGE_ROWS, if it is searched more than once.  `row` is a long that tells rows apart.  Null texts have no words.
     """
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, sizes, words = [], [], []
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _Block()
         for batch in batches:
-            for key, content in zip(batch["row"], batch["text"]):
-                found = words_of(content)
-                rows.append(key)
-                sizes.append(len(found))
-                words += found
-                if len(words) >= BLOCK_WORDS or len(rows) >= BLOCK_ROWS:
-                    yield pd.DataFrame([_index_block(rows, sizes, words)])
-                    rows, sizes, words = [], [], []
-        if rows:
-            yield pd.DataFrame([_index_block(rows, sizes, words)])
+            for key, content in zip(*batch.columns):  # one text at a time becomes a Python object
+                block.add(key.as_py(), content.as_py())
+                if block.is_full():
+                    yield block.finished()
+                    block = _Block()
+        if block.rows:
+            yield block.finished()
 
     content = docs.select(F.col(row).alias("row"), F.col(text).cast("binary").alias("text"))
-    return content.mapInPandas(build, INDEX_SCHEMA)
+    return content.mapInArrow(build, INDEX_SCHEMA)
 
 
 def item_windows(items: DataFrame, text: str, key: str, length: int) -> DataFrame:
@@ -229,7 +245,7 @@ def find_contamination(
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     rows = stored(docs.select(F.struct(*kept).alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
     index = build_index(rows.select("_row", F.col(f"_doc.{text}").alias("text")), "text", "_row")
-    with briefly_stored(index, "word-positions", **LARGE_ROWS) as index:
+    with small_batches(docs.sparkSession), briefly_stored(index, "word-positions", **LARGE_ROWS) as index:
         found = search(index, item_windows(benchmark, item_text, item_id, window), slop)
         found = stored(found.filter(F.size("hits") > 0).select("row", "hits", "items"), "passages")
     if found.count() > BROADCAST_ROWS:  # Spark would judge by the files, which are far smaller than the rows in memory

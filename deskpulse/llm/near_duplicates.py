@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import stored
+from deskpulse.llm.storage import small_batches, stored
 from deskpulse.operators.clusters import component_labels
 
 SHINGLE_SEED = 42
@@ -105,13 +105,12 @@ def near_duplicates(docs: DataFrame, text: str, id: str, words_per_shingle: int
     if max_bits != 2:
         raise ValueError("near_duplicates links fingerprints at 2 or fewer differing bits")
     kept = [c for c in docs.columns if c not in ("fingerprint", "component_id", "is_first")]
-    rows = stored(
-        docs.select(
-            F.struct(*kept).alias("_doc"), F.col(id).alias("_id"), F.monotonically_increasing_id().alias("_row"),
-            fingerprint(F.col(text), words_per_shingle).alias("print"),
-        ),
-        "fingerprints",
+    printed = docs.select(
+        F.struct(*kept).alias("_doc"), F.col(id).alias("_id"), F.monotonically_increasing_id().alias("_row"),
+        fingerprint(F.col(text), words_per_shingle).alias("print"),
     )
+    with small_batches(docs.sparkSession):
+        rows = stored(printed, "fingerprints")
     first = F.min(F.struct(F.col("_id").isNull().alias("_none"), "_id", "_row"))
     prints = stored(rows.groupBy("print").agg(first.alias("_first")), "distinct-fingerprints")
     edges = stored(_links(prints.select("print")), "fingerprint-links")

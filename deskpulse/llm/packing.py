@@ -17,15 +17,14 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import stored
+from deskpulse.llm.storage import small_batches, stored
 from deskpulse.llm.tokens import token_ids
 
 FIT_STEPS = 40
@@ -168,20 +167,6 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int, end_
     return split.select("_doc.*", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
 
 
-def _number_in_task(length: str) -> Column:
-    """How many earlier rows of the same task have the same length; the rows themselves stay where they are."""
-
-    @F.pandas_udf("long")
-    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen: dict[int, int] = defaultdict(int)
-        for lengths in batches:
-            yield lengths.groupby(lengths, dropna=False).cumcount() + lengths.map(lambda n: seen[n]).astype("int64")
-            for n, count in lengths.value_counts().items():
-                seen[n] += count
-
-    return number.asNondeterministic()(length)
-
-
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Place every row of `pieces` in a sequence of at most `capacity` tokens.
 
@@ -192,13 +177,14 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """
     spark = pieces.sparkSession
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = stored(
-        pieces.select(F.struct(*kept).alias("_piece"), F.col(length).cast("long").alias("_n")).select(
-            "_piece", "_n", F.spark_partition_id().alias("_part"), _number_in_task("_n").alias("_rank")
-        ),
-        "pieces",
-    )
-    per_part = rows.groupBy("_n", "_part").agg(F.count(F.lit(1)).alias("_count"))
+    # Sorted by length within each task, equal pieces stand side by side, so places tell them apart without a second Python
+    # process per task beside the one that may be making the pieces.
+    cut = pieces.select(F.struct(*kept).alias("_piece"), F.col(length).cast("long").alias("_n"))
+    in_order = cut.withColumn("_at", F.monotonically_increasing_id()).sortWithinPartitions("_n", "_at")
+    numbered = in_order.select("_piece", "_n", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    with small_batches(spark):
+        rows = stored(numbered, "pieces")
+    per_part = rows.groupBy("_n", "_part").agg(F.count(F.lit(1)).alias("_count"), F.min("_place").alias("_first"))
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for n, count in per_part.groupBy("_n").agg(F.sum("_count")).collect():  # at most `capacity` rows
         if n is None or not 1 <= n <= capacity:
@@ -207,7 +193,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     slots = spark.sparkContext.broadcast(slots_of(plan_sequences(histogram)))  # as large as the patterns, not the data
 
     earlier = Window.partitionBy("_n").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_part.select("_n", "_part", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_base"))
+    base = F.coalesce(F.sum("_count").over(earlier), F.lit(0))
+    bases = per_part.select("_n", "_part", (base - F.col("_first")).alias("_shift"))
     # Stored, so that Spark knows its size and shuffles the pieces only if it is too large to broadcast.
     ranked = rows.join(stored(bases, "piece-numbers"), ["_n", "_part"])
 
@@ -218,5 +205,5 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         return pd.DataFrame({"sequence_id": table.sequence[at] + rank.to_numpy() - table.first[at],
                              "offset": table.offset[at]})
 
-    placed = ranked.select("_piece", place("_n", (F.col("_base") + F.col("_rank")).cast("long")).alias("_place"))
-    return placed.select("_piece.*", "_place.sequence_id", "_place.offset")
+    placed = ranked.select("_piece", place("_n", F.col("_place") + F.col("_shift")).alias("_slot"))
+    return placed.select("_piece.*", "_slot.sequence_id", "_slot.offset")

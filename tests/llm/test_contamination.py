@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.llm import contamination
-from deskpulse.llm.contamination import _compile, build_index, find_contamination, item_windows, search
+from deskpulse.llm.contamination import _Block, _compile, build_index, find_contamination, item_windows, search
 from deskpulse.llm.storage import LARGE_ROWS, briefly_stored
 from tests.llm.rows import DOCS, odd_documents, prose
 
@@ -116,3 +117,17 @@ def test_many_documents_with_hits_are_not_broadcast(spark, monkeypatch, benchmar
     many = find_contamination(docs, "text", items, "text", "item_id")
     assert "BroadcastHashJoin" not in many._jdf.queryExecution().executedPlan().toString()
     assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
+
+
+def test_words_of_a_block_take_few_bytes_each():
+    """As objects they would take about fifty each, for every task at once."""
+    text = prose(51, 1000).encode()
+    tracemalloc.start()
+    try:
+        block = _Block()
+        for row in range(200):
+            block.add(row, text)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(block.term_of) >= 200_000 and held < 10 * len(block.term_of)

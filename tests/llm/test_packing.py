@@ -7,9 +7,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from deskpulse.llm import packing
 from deskpulse.llm.packing import exact_patterns, fit_counts, pack, plan_sequences, token_pieces
+from deskpulse.llm.storage import small_batches
 from deskpulse.llm.tokens import encode, load_vocabulary
 from tests.llm.rows import DOCS, odd_documents
 
@@ -89,3 +93,29 @@ def test_equal_pieces_clashing_names_and_bad_lengths(spark):
     assert pack(rows.limit(0), 7).collect() == []
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(8,)], "length long"), 7)
+
+
+def test_pieces_are_numbered_beside_a_single_python_step(spark, monkeypatch):
+    """A second one in the same stage would double the Python processes of every executor."""
+    written, stored = {}, packing.stored
+
+    def noted(df, label):
+        written[label] = df
+        return stored(df, label)
+
+    monkeypatch.setattr(packing, "stored", noted)
+    pack(token_pieces(spark.createDataFrame(odd_documents(), DOCS), "text", PATH, 512, 0), 512)
+    plan = written["pieces"]._jdf.queryExecution().executedPlan().toString()
+    assert sum("EvalPython" in line and "[" in line for line in plan.splitlines()) == 1
+
+
+def test_batches_of_long_texts_are_small(spark):
+    """Else a Python process would hold ten thousand texts of any length at once."""
+
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    texts = spark.range(400, numPartitions=1).select(together(F.repeat(F.col("id").cast("string"), F.lit(50_000))).alias("n"))
+    with small_batches(spark):
+        assert texts.agg(F.max("n")).first()[0] < 200
